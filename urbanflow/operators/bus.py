@@ -20,8 +20,7 @@ from urbanflow.operators.sequence import (
     Prev,
     RunningSum,
     carry,
-    no_split,
-    split_hot_keys,
+    split_run,
 )
 from urbanflow.operators.sizing import broadcast_if_small
 
@@ -46,10 +45,6 @@ RUN_COLUMNS = [
 ]
 
 
-def _split(df: DataFrame, keys, policy):
-    return split_hot_keys(df, keys, "ts", policy) if policy else no_split(df)
-
-
 def attach_stop_seq(events: DataFrame, route_stops: DataFrame, routes=None) -> DataFrame:
     """Add each event's stop number by route, direction and stop; events of
     unknown stops (and, given ``routes``, of other routes) vanish."""
@@ -81,12 +76,6 @@ def bus_run_times(
         ),
     )
     arr = F.when(F.col("is_arrival"), F.struct(F.col("ts").alias("ts"), F.col("event_id").alias("event_id")))
-    walked = carry(
-        _split(events_with_seq, VEHICLE, policy),
-        VEHICLE,
-        ORDER,
-        [LastSeen("dep", dep, inclusive=False), LastSeen("prev_arr", arr, inclusive=False)],
-    )
     d = F.col("dep")
     ok = (
         F.col("is_arrival")
@@ -99,7 +88,18 @@ def bus_run_times(
         # no other arrival between the departure and this one
         prev_arr = F.col("prev_arr")
         ok = ok & (prev_arr.isNull() | (F.struct(prev_arr["ts"], prev_arr["event_id"]) < F.struct(d["ts"], d["event_id"])))
-    return walked.where(ok).select(
+
+    def walk(rows, chunked):
+        walked = carry(
+            rows,
+            VEHICLE,
+            ORDER,
+            [LastSeen("dep", dep, inclusive=False), LastSeen("prev_arr", arr, inclusive=False)],
+            chunked,
+        )
+        return walked.where(ok).select(*run_columns)
+
+    run_columns = [
         "route_id",
         "vehicle_id",
         "direction",
@@ -112,7 +112,8 @@ def bus_run_times(
         F.col("ts").alias("arrive_ts"),
         seconds_between(d["ts"], F.col("ts")).alias("seconds"),
         F.col("event_id").alias("arrive_event_id"),
-    )
+    ]
+    return split_run(events_with_seq, VEHICLE, "ts", walk, policy)
 
 
 def order_runs(runs: DataFrame) -> DataFrame:
@@ -125,21 +126,26 @@ def order_runs(runs: DataFrame) -> DataFrame:
 def dwell_times(events_with_seq: DataFrame, policy: HotKeyPolicy | None = DEFAULT_POLICY) -> DataFrame:
     """Departures whose immediately preceding event of the vehicle is an
     arrival at the same stop and direction, with the standing time."""
-    walked = carry(
-        _split(events_with_seq, VEHICLE, policy),
-        VEHICLE,
-        ORDER,
-        [
-            Prev("p_arr", F.col("is_arrival")),
-            Prev("p_stop", F.col("stop")),
-            Prev("p_dir", F.col("direction")),
-            Prev("p_ts", F.col("ts")),
-        ],
-    )
     ok = (~F.col("is_arrival")) & F.col("p_arr") & (F.col("p_stop") == F.col("stop")) & (
         F.col("p_dir") == F.col("direction")
     )
-    return walked.where(ok).select(
+    specs = [
+        Prev("p_arr", F.col("is_arrival")),
+        Prev("p_stop", F.col("stop")),
+        Prev("p_dir", F.col("direction")),
+        Prev("p_ts", F.col("ts")),
+    ]
+    return split_run(
+        events_with_seq,
+        VEHICLE,
+        "ts",
+        lambda rows, chunked: carry(rows, VEHICLE, ORDER, specs, chunked).where(ok).select(*_dwell_columns()),
+        policy,
+    )
+
+
+def _dwell_columns():
+    return [
         "route_id",
         "vehicle_id",
         "direction",
@@ -149,7 +155,7 @@ def dwell_times(events_with_seq: DataFrame, policy: HotKeyPolicy | None = DEFAUL
         F.col("ts").alias("depart_ts"),
         seconds_between(F.col("p_ts"), F.col("ts")).alias("dwell_s"),
         F.col("event_id").alias("depart_event_id"),
-    )
+]
 
 
 def observed_headways(events_with_seq: DataFrame, policy: HotKeyPolicy | None = DEFAULT_POLICY) -> DataFrame:
@@ -157,13 +163,16 @@ def observed_headways(events_with_seq: DataFrame, policy: HotKeyPolicy | None =
     direction (any vehicle). Repeated rows count once."""
     deps = events_with_seq.where(~F.col("is_arrival")).dropDuplicates(["event_id"])
     keys = ["route_id", "direction", "stop"]
-    walked = carry(
-        _split(deps, keys, policy),
-        keys,
-        ORDER,
-        [Prev("p_ts", F.col("ts")), Prev("p_vehicle", F.col("vehicle_id")), IsFirst("first")],
-    )
-    return walked.where(~F.col("first")).select(
+    specs = [Prev("p_ts", F.col("ts")), Prev("p_vehicle", F.col("vehicle_id")), IsFirst("first")]
+
+    def walk(rows, chunked):
+        return carry(rows, keys, ORDER, specs, chunked).where(~F.col("first")).select(*_headway_columns())
+
+    return split_run(deps, keys, "ts", walk, policy)
+
+
+def _headway_columns():
+    return [
         "route_id",
         "direction",
         "stop",
@@ -172,7 +181,7 @@ def observed_headways(events_with_seq: DataFrame, policy: HotKeyPolicy | None =
         "vehicle_id",
         seconds_between(F.col("p_ts"), F.col("ts")).alias("headway_s"),
         "event_id",
-    )
+    ]
 
 
 def journeys(
@@ -183,28 +192,34 @@ def journeys(
     """Maximal runs of a vehicle's consecutive events in one direction with
     no gap over ``max_gap_s``. Repeated rows count once."""
     ev = events_with_seq.dropDuplicates(["event_id"])
-    split = _split(ev, VEHICLE, policy)
-    walked = carry(split, VEHICLE, ORDER, [Prev("p_dir", F.col("direction")), Prev("p_ts", F.col("ts"))])
-    starts = (
-        F.col("p_ts").isNull()
-        | (F.col("p_dir") != F.col("direction"))
-        | (seconds_between(F.col("p_ts"), F.col("ts")) > max_gap_s)
-    )
-    numbered = carry(
-        walked.withColumn("_start", starts.cast("long")),
-        VEHICLE,
-        ORDER,
-        [RunningSum("journey", F.col("_start"))],
-    )
-    first = F.struct(*[F.col(c) for c in ORDER])
-    return numbered.groupBy(*VEHICLE, "journey").agg(
-        F.first("direction").alias("direction"),
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.min_by("seq", first).alias("first_seq"),
-        F.max_by("seq", first).alias("last_seq"),
-        F.count_distinct("stop").alias("stops"),
-        F.count(F.lit(1)).alias("events"),
-    ).select(
+
+    def walk(rows, chunked):
+        walked = carry(
+            rows, VEHICLE, ORDER, [Prev("p_dir", F.col("direction")), Prev("p_ts", F.col("ts"))], chunked
+        )
+        starts = (
+            F.col("p_ts").isNull()
+            | (F.col("p_dir") != F.col("direction"))
+            | (seconds_between(F.col("p_ts"), F.col("ts")) > max_gap_s)
+        )
+        numbered = carry(
+            walked.withColumn("_start", starts.cast("long")),
+            VEHICLE,
+            ORDER,
+            [RunningSum("journey", F.col("_start"))],
+            chunked,
+        )
+        first = F.struct(*[F.col(c) for c in ORDER])
+        return numbered.groupBy(*VEHICLE, "journey").agg(
+            F.first("direction").alias("direction"),
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.min_by("seq", first).alias("first_seq"),
+            F.max_by("seq", first).alias("last_seq"),
+            F.count_distinct("stop").alias("stops"),
+            F.count(F.lit(1)).alias("events"),
+        )
+
+    return split_run(ev, VEHICLE, "ts", walk, policy).select(
         "route_id", "vehicle_id", "direction", "start_ts", "end_ts", "first_seq", "last_seq", "stops", "events"
     )

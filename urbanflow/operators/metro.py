@@ -22,14 +22,7 @@ from urbanflow.functions.timefmt import (
     format_ts,
     half_hour_slot,
 )
-from urbanflow.operators.sequence import (
-    DEFAULT_POLICY,
-    HotKeyPolicy,
-    Prev,
-    carry,
-    no_split,
-    split_hot_keys,
-)
+from urbanflow.operators.sequence import DEFAULT_POLICY, HotKeyPolicy, Prev, carry, split_run
 from urbanflow.operators.sizing import broadcast_if_small
 from urbanflow.sources.feeds import filter_mode, valid_fare
 
@@ -57,26 +50,30 @@ def pair_trips(taps: DataFrame, policy: HotKeyPolicy | None = DEFAULT_POLICY) ->
     tap_id. Superseded entries and orphan exits make nothing.
     """
     kept = filter_mode(taps).where(valid_fare(F.col("fare")))
-    split = split_hot_keys(kept, ["card_id"], "ts", policy) if policy else no_split(kept)
-    walked = carry(
-        split,
-        ["card_id"],
-        ["ts", "tap_id"],
-        [
-            Prev("prev_fare", F.col("fare")),
-            Prev("prev_ts", F.col("ts")),
-            Prev("prev_station", F.col("station")),
-            Prev("prev_tap_id", F.col("tap_id")),
-        ],
-    )
-    return walked.where((F.col("fare") > 0) & (F.col("prev_fare") == 0)).select(
-        F.col("prev_tap_id").alias("trip_id"),
-        "card_id",
-        F.col("prev_ts").alias("enter_ts"),
-        F.col("ts").alias("exit_ts"),
-        F.col("prev_station").alias("origin"),
-        F.col("station").alias("destination"),
-    )
+
+    def walk(rows, chunked):
+        walked = carry(
+            rows,
+            ["card_id"],
+            ["ts", "tap_id"],
+            [
+                Prev("prev_fare", F.col("fare")),
+                Prev("prev_ts", F.col("ts")),
+                Prev("prev_station", F.col("station")),
+                Prev("prev_tap_id", F.col("tap_id")),
+            ],
+            chunked,
+        )
+        return walked.where((F.col("fare") > 0) & (F.col("prev_fare") == 0)).select(
+            F.col("prev_tap_id").alias("trip_id"),
+            "card_id",
+            F.col("prev_ts").alias("enter_ts"),
+            F.col("ts").alias("exit_ts"),
+            F.col("prev_station").alias("origin"),
+            F.col("station").alias("destination"),
+        )
+
+    return split_run(kept, ["card_id"], "ts", walk, policy)
 
 
 def normalize_stations(trips: DataFrame) -> DataFrame:

@@ -14,6 +14,16 @@ value), the summaries are scanned per entity in chunk order, and the carried
 state is joined back to the rows. Summaries exist only for hot chunks, so the
 extra work is tiny; ordinary entities take the plain window path unchanged.
 
+Ordinary and hot entities run as two separate plans (``split_run``): the
+ordinary plan is a chain of plain windows over one shuffle; only the hot plan
+carries chunk summaries, and each of its stages goes through one exchange
+that both the window and the summary read, so no stage is computed twice.
+
+Each stage of the hot plan is materialised once (``checkpoint`` into the
+cluster's checkpoint folder), because its rows feed both the chunk
+summaries and the join that stitches them back; this also cuts the lineage
+of long hot plans, so a lost executor does not replay every stage.
+
 The split never changes results: it only decides which rows share a task.
 Hot keys are detected on a random sample of the key column because a miss
 merely costs time; the results are exact either way.
@@ -38,8 +48,10 @@ class HotKeyPolicy:
 
     An entity is hot when it holds at least ``min_share`` of the sampled rows
     (so at most ``1 / min_share`` entities are hot, which bounds the broadcast
-    of the hot list). A hot entity is cut into time chunks of about
-    ``target_rows`` rows each, never shorter than ``min_chunk_seconds``.
+    of the hot list) and more rows than one chunk should hold. A hot entity is
+    cut into time chunks of about ``target_rows`` rows each, never shorter than
+    ``min_chunk_seconds``. An entity that fits in one chunk gains nothing
+    from splitting and takes the plain path.
     """
 
     sample_fraction: float = 0.02
@@ -53,6 +65,76 @@ class HotKeyPolicy:
 DEFAULT_POLICY = HotKeyPolicy()
 
 
+def find_hot_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts_col: str,
+    policy: HotKeyPolicy = DEFAULT_POLICY,
+):
+    """The hot entities as a small DataFrame (keys + ``_chunk_seconds``), or
+    None when there are none. At most ``1 / min_share`` rows by construction."""
+    keys = list(keys)
+    sample = (
+        df.select(*keys, ts_col)
+        .where(F.col(ts_col).isNotNull())
+        .sample(fraction=policy.sample_fraction, seed=policy.seed)
+        .persist()
+    )
+    try:
+        sampled = sample.count()
+        threshold = max(policy.min_sample_rows, int(policy.min_share * sampled) + 1)
+        hot = (
+            sample.groupBy(*keys)
+            .agg(
+                F.count(F.lit(1)).alias("_n"),
+                epoch_seconds(F.min(ts_col)).alias("_t0"),
+                epoch_seconds(F.max(ts_col)).alias("_t1"),
+            )
+            .where(F.col("_n") >= threshold)
+            .where(F.col("_n") / F.lit(policy.sample_fraction) > F.lit(2 * policy.target_rows))
+            .collect()
+        )
+    finally:
+        sample.unpersist()
+    if not hot:
+        return None
+    rows = []
+    for r in hot:
+        estimated_rows = r["_n"] / policy.sample_fraction
+        span = max(1, r["_t1"] - r["_t0"])
+        chunk_seconds = max(
+            policy.min_chunk_seconds, int(span * policy.target_rows / estimated_rows)
+        )
+        rows.append(tuple(r[k] for k in keys) + (chunk_seconds,))
+    key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    ddl = ", ".join(f"`{k}` {key_types[k]}" for k in keys) + ", _chunk_seconds long"
+    return df.sparkSession.createDataFrame(rows, ddl)
+
+
+def split_run(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts_col: str,
+    walk,
+    policy: HotKeyPolicy | None = DEFAULT_POLICY,
+) -> DataFrame:
+    """Run ``walk(rows, chunked)`` separately over ordinary entities
+    (``chunked=False``: plain windows) and hot ones (``chunked=True``: time
+    chunks stitched by ``carry``), and union the results."""
+    keys = list(keys)
+    hot = find_hot_keys(df, keys, ts_col, policy) if policy else None
+    if hot is None:
+        return walk(df.withColumn(CHUNK, F.lit(None).cast("long")), False)
+    marked = df.join(F.broadcast(hot), keys, "left")
+    ordinary = marked.where(F.col("_chunk_seconds").isNull()).drop("_chunk_seconds").withColumn(
+        CHUNK, F.lit(None).cast("long")
+    )
+    busy = marked.where(F.col("_chunk_seconds").isNotNull()).withColumn(
+        CHUNK, F.floor(epoch_seconds(F.col(ts_col)) / F.col("_chunk_seconds")).cast("long")
+    ).drop("_chunk_seconds")
+    return walk(ordinary, False).unionByName(walk(busy, True))
+
+
 def split_hot_keys(
     df: DataFrame,
     keys: Sequence[str],
@@ -167,96 +249,99 @@ class FirstValue:
     expr: Column
 
 
-def carry(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs) -> DataFrame:
-    """Evaluate sequential ``specs`` per entity in ``order``, across chunks.
-
-    ``df`` must carry ``_chunk`` from ``split_hot_keys`` or ``no_split``.
-    ``order`` must be a total order of the entity's rows up to identical rows.
+def carry(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, chunked: bool = False
+) -> DataFrame:
+    """Evaluate sequential ``specs`` per entity in ``order``.
+
+    ``df`` carries ``_chunk``. With ``chunked=False`` every ``_chunk`` is NULL
+    and the specs are plain window functions over each entity. With
+    ``chunked=True`` rows of an entity are split by ``_chunk``: the specs are
+    evaluated per chunk, each chunk is summarised, the summaries are scanned
+    per entity in chunk order, and the carried state is joined back.
+    ``order`` must be a total order of an entity's rows up to identical rows.
     """
     keys = list(keys)
     order = list(order)
     local = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
+    by_chunk = Window.partitionBy(*keys).orderBy(CHUNK)
+    chunks_before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     rank = F.struct(*order)
 
     out = df.withColumn("_first_in_chunk", F.lag(F.lit(1)).over(local).isNull())
-    summary_aggs = []
-    finals = {}
+    summary_aggs, carried, plain, stitched = [], [], {}, {}
     for i, s in enumerate(specs):
         loc, summ, car = f"_l{i}", f"_s{i}", f"_c{i}"
+        lc, cc = F.col(loc), F.col(car)
         if isinstance(s, Prev):
             out = out.withColumn(loc, F.lag(s.expr).over(local))
             summary_aggs.append(F.max_by(s.expr, rank).alias(summ))
-            finals[s.name] = (
-                F.when(F.col("_first_in_chunk"), F.col(car)).otherwise(F.col(loc)),
-                F.lag(summ).over(Window.partitionBy(*keys).orderBy(CHUNK)).alias(car),
-            )
+            carried.append(F.lag(summ).over(by_chunk).alias(car))
+            plain[s.name] = lc
+            stitched[s.name] = F.when(F.col("_first_in_chunk"), cc).otherwise(lc)
         elif isinstance(s, IsFirst):
             summary_aggs.append(F.min(F.lit(1)).alias(summ))
-            finals[s.name] = (
-                F.col("_first_in_chunk") & F.col(car).isNull(),
-                F.lag(summ).over(Window.partitionBy(*keys).orderBy(CHUNK)).alias(car),
-            )
+            carried.append(F.lag(summ).over(by_chunk).alias(car))
+            plain[s.name] = F.col("_first_in_chunk")
+            stitched[s.name] = F.col("_first_in_chunk") & cc.isNull()
         elif isinstance(s, HasNext):
             out = out.withColumn(loc, F.lead(F.lit(1)).over(local).isNotNull())
             summary_aggs.append(F.min(F.lit(1)).alias(summ))
-            finals[s.name] = (
-                F.col(loc) | F.coalesce(F.col(car).isNotNull(), F.lit(False)),
-                F.lead(summ).over(Window.partitionBy(*keys).orderBy(CHUNK)).alias(car),
-            )
+            carried.append(F.lead(summ).over(by_chunk).alias(car))
+            plain[s.name] = lc
+            stitched[s.name] = lc | cc.isNotNull()
         elif isinstance(s, RunningSum):
             frame = upto if s.inclusive else before
             out = out.withColumn(loc, F.coalesce(F.sum(s.expr).over(frame), F.lit(0)))
             summary_aggs.append(F.coalesce(F.sum(s.expr), F.lit(0)).alias(summ))
-            finals[s.name] = (
-                F.col(loc) + F.coalesce(F.col(car), F.lit(0)),
-                F.sum(summ)
-                .over(
-                    Window.partitionBy(*keys)
-                    .orderBy(CHUNK)
-                    .rowsBetween(Window.unboundedPreceding, -1)
-                )
-                .alias(car),
-            )
+            carried.append(F.sum(summ).over(chunks_before).alias(car))
+            plain[s.name] = lc
+            stitched[s.name] = lc + F.coalesce(cc, F.lit(0))
         elif isinstance(s, LastSeen):
             frame = upto if s.inclusive else before
             out = out.withColumn(loc, F.last(s.expr, ignorenulls=True).over(frame))
-            summary_aggs.append(
-                F.max_by(s.expr, F.when(s.expr.isNotNull(), rank)).alias(summ)
-            )
-            finals[s.name] = (
-                F.coalesce(F.col(loc), F.col(car)),
-                F.last(summ, ignorenulls=True)
-                .over(
-                    Window.partitionBy(*keys)
-                    .orderBy(CHUNK)
-                    .rowsBetween(Window.unboundedPreceding, -1)
-                )
-                .alias(car),
-            )
+            summary_aggs.append(F.max_by(s.expr, F.when(s.expr.isNotNull(), rank)).alias(summ))
+            carried.append(F.last(summ, ignorenulls=True).over(chunks_before).alias(car))
+            plain[s.name] = lc
+            stitched[s.name] = F.coalesce(lc, cc)
         elif isinstance(s, FirstValue):
             out = out.withColumn(loc, F.first(s.expr).over(upto))
             summary_aggs.append(F.min_by(s.expr, rank).alias(summ))
-            finals[s.name] = (
-                F.when(F.col(CHUNK).isNull(), F.col(loc)).otherwise(F.col(car)),
-                F.first(summ)
-                .over(Window.partitionBy(*keys).orderBy(CHUNK))
-                .alias(car),
-            )
+            carried.append(F.first(summ).over(by_chunk).alias(car))
+            plain[s.name] = lc
+            stitched[s.name] = cc
         else:
             raise TypeError(f"unknown carry spec {s!r}")
 
-    summary = (
-        df.where(F.col(CHUNK).isNotNull())
-        .groupBy(*keys, CHUNK)
-        .agg(*summary_aggs)
-        .select(*keys, CHUNK, *[carry_expr for _, carry_expr in finals.values()])
-    )
+    temp = ["_first_in_chunk"] + [f"_l{i}" for i in range(len(specs))]
+    if not chunked:
+        for name, expr in plain.items():
+            out = out.withColumn(name, expr)
+        return out.drop(*[c for c in temp if c in out.columns])
+
+    # The rows feed both the join and their chunk summaries: materialise them
+    # once so the stage (and every stage before it) is not computed twice.
+    out = _materialise(out.repartition(*keys, CHUNK))
+    summary = out.groupBy(*keys, CHUNK).agg(*summary_aggs).select(*keys, CHUNK, *carried)
     joined = out.join(summary, [*keys, CHUNK], "left")
-    for name, (final_expr, _) in finals.items():
-        joined = joined.withColumn(name, final_expr)
-    drop = ["_first_in_chunk"] + [
-        c for c in joined.columns if c.startswith(("_l", "_c")) and c[2:].isdigit()
-    ]
-    return joined.drop(*drop)
+    for name, expr in stitched.items():
+        joined = joined.withColumn(name, expr)
+    temp += [f"_c{i}" for i in range(len(specs))]
+    return joined.drop(*[c for c in temp if c in joined.columns])
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's checkpoint folder; without one,
+    keep it on executor disk instead."""
+    from pyspark import StorageLevel
+
+    sc = df.sparkSession.sparkContext
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if sc._jsc.sc().getCheckpointDir().isDefined():
+        stored = cached.checkpoint(eager=True)  # computed once, then written
+        cached.unpersist()
+        return stored
+    cached.count()
+    return cached

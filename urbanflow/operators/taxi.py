@@ -27,8 +27,7 @@ from urbanflow.operators.sequence import (
     Prev,
     RunningSum,
     carry,
-    no_split,
-    split_hot_keys,
+    split_run,
 )
 from urbanflow.functions.timefmt import parse_wallclock
 
@@ -55,10 +54,6 @@ SEGMENT_COLUMNS = [
 ]
 
 
-def _split(df, policy):
-    return split_hot_keys(df, TAXI, "ts", policy) if policy else no_split(df)
-
-
 def with_cells(pings: DataFrame) -> DataFrame:
     return pings.withColumn("lon_index", grid.lon_index(F.col("lon"))).withColumn(
         "lat_index", grid.lat_index(F.col("lat"))
@@ -73,22 +68,27 @@ def trajectories(raw: DataFrame, policy: HotKeyPolicy | None = DEFAULT_POLICY) -
     repeated pings and the stored value fields. Any parseable time counts,
     including those without the hour's leading zero."""
     parsed = raw.withColumn("ts", parse_wallclock(F.col("ts"))).where(F.col("ts").isNotNull())
-    numbered = carry(_split(parsed, policy), TAXI, ORDER, [RunningSum("seq", F.lit(1).cast("long"))])
-    return numbered.select("taxi_id", "seq", "ts", "vacant", "lon", "lat", "speed", "heading", "ping_id")
+    cols = ["taxi_id", "seq", "ts", "vacant", "lon", "lat", "speed", "heading", "ping_id"]
+
+    def walk(rows, chunked):
+        return carry(rows, TAXI, ORDER, [RunningSum("seq", F.lit(1).cast("long"))], chunked).select(*cols)
+
+    return split_run(parsed, TAXI, "ts", walk, policy)
 
 
 # -------------------------------------------------------------- ping flags
 
 
-def ping_flags(
-    pings: DataFrame,
+def flag_pings(
+    rows: DataFrame,
+    chunked: bool,
     idle_pings: int = IDLE_PINGS,
     idle_speed: float = IDLE_SPEED,
     max_gap_s: int = MAX_GAP_S,
     idle_anchor: str = "first",
-    policy: HotKeyPolicy | None = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Flag each typed ping (``read_taxi_pings``) as live, idle and active.
+    """Flag each typed ping (``read_taxi_pings``) as live, idle and active;
+    ``rows`` carry ``_chunk`` (see ``split_run``).
 
     live: a previous ping exists less than ``max_gap_s`` earlier. idle: live,
     in the previous ping's cell, the previous ping vacant, speed below
@@ -100,9 +100,8 @@ def ping_flags(
     """
     if idle_anchor not in ("first", "previous"):
         raise ValueError("idle_anchor must be 'first' or 'previous'")
-    p = _split(with_cells(pings), policy)
     p = carry(
-        p,
+        with_cells(rows),
         TAXI,
         ORDER,
         [
@@ -116,6 +115,7 @@ def ping_flags(
             FirstValue("f_speed", F.col("speed")),
             FirstValue("f_vacant", F.col("vacant")),
         ],
+        chunked,
     )
     live = F.col("p_ts").isNotNull() & (seconds_between(F.col("p_ts"), F.col("ts")) < max_gap_s)
     same_cell = (F.col("lon_index") == F.col("p_lon")) & (F.col("lat_index") == F.col("p_lat"))
@@ -127,9 +127,10 @@ def ping_flags(
         TAXI,
         ORDER,
         [RunningSum("seq", F.lit(1).cast("long")), RunningSum("idle_cum", F.col("idle").cast("long"))],
+        chunked,
     )
     reset = F.col("live") & ~F.col("idle")
-    p = carry(p, TAXI, ORDER, [LastSeen("at_reset", F.when(reset, F.col("idle_cum")))])
+    p = carry(p, TAXI, ORDER, [LastSeen("at_reset", F.when(reset, F.col("idle_cum")))], chunked)
     init = F.when((F.col("f_vacant") == 1) & (F.col("f_speed") < idle_speed), 1).otherwise(0)
     idle_count = F.when(F.col("at_reset").isNull(), init + F.col("idle_cum")).otherwise(
         F.col("idle_cum") - F.col("at_reset")
@@ -139,6 +140,11 @@ def ping_flags(
     )
 
 
+def ping_flags(pings: DataFrame, policy: HotKeyPolicy | None = DEFAULT_POLICY, **options) -> DataFrame:
+    """``flag_pings`` over all taxis, hot ones split into time chunks."""
+    return split_run(pings, TAXI, "ts", lambda rows, chunked: flag_pings(rows, chunked, **options), policy)
+
+
 def idle_report(flags: DataFrame) -> DataFrame:
     return flags.select(
         "taxi_id", "seq", "ping_id", "lon_index", "lat_index", "live", "idle", "idle_count", "active"
@@ -148,8 +154,9 @@ def idle_report(flags: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- segments
 
 
-def taxi_segments(
+def segment_flags(
     flags: DataFrame,
+    chunked: bool,
     absolute_slots: bool = False,
     flush: bool = False,
     max_speed: float = MAX_SPEED,
@@ -196,12 +203,13 @@ def taxi_segments(
     ]
     if flush:
         specs.append(HasNext("has_next"))
-    f = carry(f.withColumn("is_start", start), TAXI, ORDER, specs)
+    f = carry(f.withColumn("is_start", start), TAXI, ORDER, specs, chunked)
     f = carry(
         f,
         TAXI,
         ORDER,
         [LastSeen("open", F.when(F.col("is_start"), F.struct("s_excl", "c_excl")), inclusive=False)],
+        chunked,
     )
 
     def mean(s_end, c_end, opened):
@@ -258,6 +266,24 @@ def taxi_segments(
     return cut_rows.unionByName(before_gap).unionByName(at_end)
 
 
+def taxi_segments(
+    pings: DataFrame,
+    idle_anchor: str = "first",
+    absolute_slots: bool = False,
+    flush: bool = False,
+    idle_pings: int = IDLE_PINGS,
+    policy: HotKeyPolicy | None = DEFAULT_POLICY,
+) -> DataFrame:
+    """Segments of every track (``flag_pings`` then ``segment_flags``), hot
+    taxis split into time chunks."""
+
+    def walk(rows, chunked):
+        flags = flag_pings(rows, chunked, idle_pings=idle_pings, idle_anchor=idle_anchor)
+        return segment_flags(flags, chunked, absolute_slots=absolute_slots, flush=flush)
+
+    return split_run(pings, TAXI, "ts", walk, policy)
+
+
 # -------------------------------------------------------------------- grid
 
 
@@ -353,16 +379,21 @@ def fleet_vacancy(pings: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
 def shifts(pings: DataFrame, max_gap_s: int = MAX_GAP_S, policy=DEFAULT_POLICY) -> DataFrame:
     """Shifts: a new one at the first ping and after every gap of
     ``max_gap_s`` or more."""
-    p = carry(_split(_distinct_pings(pings), policy), TAXI, ORDER, [Prev("p_ts", F.col("ts"))])
-    start = F.col("p_ts").isNull() | (seconds_between(F.col("p_ts"), F.col("ts")) >= max_gap_s)
-    p = carry(p.withColumn("_start", start.cast("long")), TAXI, ORDER, [RunningSum("shift", F.col("_start"))])
-    return p.groupBy("taxi_id", "shift").agg(
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("pings"),
-        F.count_if(F.col("vacant") == 0).alias("hired_pings"),
-        F.count_if(F.col("vacant") == 1).alias("vacant_pings"),
-    ).drop("shift")
+    def walk(rows, chunked):
+        p = carry(rows, TAXI, ORDER, [Prev("p_ts", F.col("ts"))], chunked)
+        start = F.col("p_ts").isNull() | (seconds_between(F.col("p_ts"), F.col("ts")) >= max_gap_s)
+        p = carry(
+            p.withColumn("_start", start.cast("long")), TAXI, ORDER, [RunningSum("shift", F.col("_start"))], chunked
+        )
+        return p.groupBy("taxi_id", "shift").agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count(F.lit(1)).alias("pings"),
+            F.count_if(F.col("vacant") == 0).alias("hired_pings"),
+            F.count_if(F.col("vacant") == 1).alias("vacant_pings"),
+        ).drop("shift")
+
+    return split_run(_distinct_pings(pings), TAXI, "ts", walk, policy)
 
 
 def parking_sessions(
@@ -376,17 +407,12 @@ def parking_sessions(
     ``max_gap_s`` or more, lasting at least ``min_s`` seconds."""
     p = with_cells(_distinct_pings(pings))
     p = p.withColumn("parked", (F.col("vacant") == 1) & (F.col("speed") < idle_speed))
-    p = carry(
-        _split(p, policy),
-        TAXI,
-        ORDER,
-        [
-            Prev("p_parked", F.col("parked")),
-            Prev("p_lon", F.col("lon_index")),
-            Prev("p_lat", F.col("lat_index")),
-            Prev("p_ts", F.col("ts")),
-        ],
-    )
+    specs = [
+        Prev("p_parked", F.col("parked")),
+        Prev("p_lon", F.col("lon_index")),
+        Prev("p_lat", F.col("lat_index")),
+        Prev("p_ts", F.col("ts")),
+    ]
     continues = (
         F.col("p_parked")
         & (F.col("p_lon") == F.col("lon_index"))
@@ -394,14 +420,19 @@ def parking_sessions(
         & (seconds_between(F.col("p_ts"), F.col("ts")) < max_gap_s)
     )
     start = F.col("parked") & ~F.coalesce(continues, F.lit(False))
-    p = carry(p.withColumn("_start", start.cast("long")), TAXI, ORDER, [RunningSum("session", F.col("_start"))])
-    sessions = p.where(F.col("parked")).groupBy("taxi_id", "session").agg(
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("pings"),
-        F.first("lon_index").alias("lon_index"),
-        F.first("lat_index").alias("lat_index"),
-    )
+
+    def walk(rows, chunked):
+        q = carry(rows, TAXI, ORDER, specs, chunked).withColumn("_start", start.cast("long"))
+        q = carry(q, TAXI, ORDER, [RunningSum("session", F.col("_start"))], chunked)
+        return q.where(F.col("parked")).groupBy("taxi_id", "session").agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count(F.lit(1)).alias("pings"),
+            F.first("lon_index").alias("lon_index"),
+            F.first("lat_index").alias("lat_index"),
+        )
+
+    sessions = split_run(p, TAXI, "ts", walk, policy)
     return sessions.where(seconds_between(F.col("start_ts"), F.col("end_ts")) >= min_s).drop("session")
 
 
@@ -411,21 +442,21 @@ def hired_trips(pings: DataFrame, max_gap_s: int = MAX_GAP_S, policy=DEFAULT_POL
     ``max_gap_s`` or more inside, or still open when the track ends, are
     dropped."""
     p = with_cells(_distinct_pings(pings.where(F.col("vacant").isin(0, 1))))
-    p = carry(
-        _split(p, policy),
-        TAXI,
-        ORDER,
-        [
-            Prev("p_vacant", F.col("vacant")),
-            Prev("p_ts", F.col("ts")),
-            RunningSum("vacant_seen", (F.col("vacant") == 1).cast("long")),
-            HasNext("has_next"),
-        ],
-    )
+    specs = [
+        Prev("p_vacant", F.col("vacant")),
+        Prev("p_ts", F.col("ts")),
+        RunningSum("vacant_seen", (F.col("vacant") == 1).cast("long")),
+        HasNext("has_next"),
+    ]
     in_trip = (F.col("vacant") == 0) & (F.col("vacant_seen") > 0)
     inner_gap = F.when(F.col("p_vacant") == 0, seconds_between(F.col("p_ts"), F.col("ts")))
     rank = F.struct("ts", "ping_id")
-    trips = p.where(in_trip).groupBy("taxi_id", "vacant_seen").agg(
+
+    def walk(rows, chunked):
+        q = carry(rows, TAXI, ORDER, specs, chunked)
+        return q.where(in_trip).groupBy("taxi_id", "vacant_seen").agg(*trip_aggs)
+
+    trip_aggs = [
         F.min_by("ping_id", rank).alias("start_ping_id"),
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
@@ -436,7 +467,8 @@ def hired_trips(pings: DataFrame, max_gap_s: int = MAX_GAP_S, policy=DEFAULT_POL
         F.min_by("lat_index", rank).alias("start_lat_index"),
         F.max_by("lon_index", rank).alias("end_lon_index"),
         F.max_by("lat_index", rank).alias("end_lat_index"),
-    )
+    ]
+    trips = split_run(p, TAXI, "ts", walk, policy)
     return trips.where(F.col("_ended") & (F.coalesce(F.col("_max_gap"), F.lit(0)) < max_gap_s)).select(
         "taxi_id",
         "start_ping_id",

@@ -41,7 +41,7 @@ def taxi_idle_pings(spark, data_dir):
 
 def compute_segments(spark, data_dir, idle_anchor="first", absolute_slots=False, flush=False):
     return t.taxi_segments(
-        flags(spark, data_dir, idle_anchor=idle_anchor), absolute_slots=absolute_slots, flush=flush
+        pings(spark, data_dir), idle_anchor=idle_anchor, absolute_slots=absolute_slots, flush=flush
     )
 
 
