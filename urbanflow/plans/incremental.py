@@ -29,7 +29,22 @@ class TripsStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = None
+        self.version, self.last_batch = self._read_pointer()
+
+    def _pointer_path(self) -> str:
+        return f"{self.root}/_current"
+
+    def _read_pointer(self):
+        try:
+            row = self.spark.read.parquet(self._pointer_path()).first()
+        except Exception:  # no pointer yet: an empty store
+            return None, -1
+        return (row["version"], row["batch"]) if row else (None, -1)
+
+    def _write_pointer(self, version: str, batch: int) -> None:
+        self.spark.createDataFrame([(version, batch)], "version string, batch long").write.mode(
+            "overwrite"
+        ).parquet(self._pointer_path())
 
     def _paths(self, version):
         return f"{self.root}/taps/{version}", f"{self.root}/trips/{version}"
@@ -40,8 +55,12 @@ class TripsStore:
     def trips(self) -> DataFrame | None:
         return None if self.version is None else self.spark.read.parquet(self._paths(self.version)[1])
 
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge a batch of typed taps (``read_card_taps``); return the trips."""
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Merge a batch of typed taps (``read_card_taps``); return the trips.
+        A ``batch_id`` at or below the last merged one is skipped, so a
+        replayed micro-batch is never counted twice."""
+        if batch_id is not None and batch_id <= self.last_batch:
+            return self.trips()
         new_version = uuid.uuid4().hex[:12]
         taps_path, trips_path = self._paths(new_version)
         old_taps, old_trips = self.taps(), self.trips()
@@ -54,4 +73,6 @@ class TripsStore:
         trips = repaired if kept is None else kept.unionByName(repaired)
         trips.select(*TRIP_COLUMNS).write.mode("overwrite").parquet(trips_path)
         self.version = new_version
+        self.last_batch = batch_id if batch_id is not None else self.last_batch + 1
+        self._write_pointer(self.version, self.last_batch)
         return self.trips()

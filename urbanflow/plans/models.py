@@ -45,11 +45,11 @@ def bus_run_time_model(spark, data_dir) -> DataFrame:
     keys_link = ["route_id", "direction", "link"]
     fine = train.groupBy(*keys_fine).agg(_median("seconds").alias("m_fine"))
     link = train.groupBy(*keys_link).agg(_median("seconds").alias("m_link"))
-    overall = train.agg(_median("seconds").alias("m_all"))
+    overall = train.agg(_median("seconds").alias("m_all")).first()["m_all"]  # one number
     scored = (
         test.join(fine, keys_fine, "left")
         .join(link, keys_link, "left")
-        .join(F.broadcast(overall), how="left")  # one row
+        .withColumn("m_all", F.lit(overall).cast("double"))
         .withColumn("predicted_s", F.coalesce("m_fine", "m_link", "m_all"))
         .withColumn("baseline_s", F.coalesce("m_fine", "m_link", "m_all"))
     )

@@ -1,0 +1,47 @@
+"""Continuous trip pairing and station throughput from a tap stream.
+
+Taps arrive as Parquet files in a source folder. Each micro-batch is merged
+into a ``TripsStore`` (stored taps and trips; only the cards a batch touches
+are re-paired, so late taps correct earlier pairings). The stream's
+checkpoint records which files each batch read; the store records the last
+merged batch id, so after a stop and restart a replayed batch is skipped and
+no tap is lost or counted twice. With a network folder given, station
+throughput is rewritten from the current trips after every batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from urbanflow.operators import metro as m
+from urbanflow.plans.incremental import TripsStore
+from urbanflow.plans.metro import MetroNetwork
+from urbanflow.sources import feeds, schemas
+
+
+def start_trip_stream(
+    spark: SparkSession,
+    source_dir: str,
+    store_root: str,
+    checkpoint: str,
+    network_dir: str | None = None,
+    throughput_path: str | None = None,
+    files_per_batch: int = 1,
+) -> StreamingQuery:
+    raw = (
+        spark.readStream.schema(schemas.CARD_TAPS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(source_dir)
+    )
+    taps = feeds.read_card_taps(raw)
+    store = TripsStore(spark, store_root)
+
+    def on_batch(batch, batch_id):
+        trips = store.merge(batch, batch_id)
+        if network_dir and throughput_path and trips is not None:
+            net = MetroNetwork(spark, network_dir)
+            tp = m.station_throughput(m.gate_events(m.resolved_trips(trips, net.stations, net.paths)))
+            tp.write.mode("overwrite").parquet(throughput_path)
+
+    return taps.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).start()
