@@ -31,6 +31,8 @@ BUCKET_BYTES = 12_000_000
 #: Documents of a cluster that are joined in one task; larger clusters are joined block by block.
 BLOCK_DOCS = 4_000
 MOST_SHARED = 6
+#: More documents than this count as so many when shingles are put in order.
+MOST_USES = 255
 #: What it costs to verify a pair, in looked-up index entries.
 VERIFY_COST = 20
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -163,7 +165,7 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
             again = again[np.argsort(doc[again], kind="stable")]
             starts = np.flatnonzero(np.diff(doc[again], prepend=np.iinfo(np.int64).min)) if len(again) else []
             rows = [
-                (doc[again[a]], shingle[again[a:b]].tobytes(), uses[again[a:b]].astype("<u4").tobytes())
+                (doc[again[a]], shingle[again[a:b]].tobytes(), np.minimum(uses[again[a:b]], MOST_USES).astype("u1").tobytes())
                 for a, b in zip(starts, [*starts[1:], len(again)])
             ]
             sizes.append(pd.DataFrame(rows, columns=["doc_id", "shingles", "uses"]))
@@ -194,7 +196,7 @@ def linked_documents(docs: DataFrame) -> DataFrame:
             out = []
             for r in frame.itertuples():
                 shingles = np.frombuffer(b"".join(r.shingles), "<u8")
-                shingles = shingles[np.lexsort((shingles, np.frombuffer(b"".join(r.uses), "<u4")))]
+                shingles = shingles[np.lexsort((shingles, np.frombuffer(b"".join(r.uses), "u1")))]
                 likely = r.twin == r.doc_id and 0 < needed(r.n) <= len(shingles)
                 same = mixed(np.sort(shingles)).sum(dtype=np.uint64).astype(np.int64) if likely and len(shingles) == r.n else None
                 out.append((r.doc_id, r.n, r.twin, shingles.tobytes() if likely else None, same))
@@ -204,7 +206,7 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     # of equal sets one goes on
     equal = sets.where("same is not null").groupBy("same", "n").agg(F.min("doc_id").alias("leader"))
     copies = sets.where("same is not null").join(equal, ["same", "n"]).where("doc_id <> leader").select("doc_id", "leader")
-    likely = sets.where("shingles is not null").join(copies, "doc_id", "left_anti").select("doc_id", "n", "shingles")
+    likely = sets.where("shingles is not null").select("doc_id", "n", "shingles")
 
     def prefixes(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -213,11 +215,12 @@ def linked_documents(docs: DataFrame) -> DataFrame:
             doc = np.repeat(frame.doc_id.to_numpy(), [len(s) for s in sets])
             yield pd.DataFrame({"doc_id": doc, "shingle": np.concatenate(sets) if sets else doc})
 
-    firsts = likely.mapInPandas(prefixes, "doc_id long, shingle long").checkpoint()
+    # ids take all the joins; the sets themselves move once, to where they are compared
+    firsts = likely.mapInPandas(prefixes, "doc_id long, shingle long").join(copies, "doc_id", "left_anti").checkpoint()
     leaders = firsts.groupBy("shingle").agg(F.min("doc_id").alias("b"), F.count("*").alias("docs")).where("docs > 1")
     near = connected_components(firsts.join(leaders, "shingle").select(F.col("doc_id").alias("a"), "b"))
     clusters = near.union(near.select("component", "component").distinct()).toDF("doc_id", "cluster")
-    links = cluster_links(likely.join(clusters, "doc_id"))
+    links = cluster_links(likely, clusters)
     twins = sets.where("twin <> doc_id").select(F.col("doc_id").alias("a"), F.col("twin").alias("b"))
     components = connected_components(links.union(copies).union(twins)).withColumnRenamed("node", "doc_id")
     return sets.join(components, "doc_id", "left").select(
@@ -225,18 +228,20 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def cluster_links(sets: DataFrame) -> DataFrame:
-    """Links within each cluster. Small clusters share tasks; a large one is
+def cluster_links(sets: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Links within each cluster of documents. Small clusters share tasks; a large one is
     cut into blocks, and each pair of blocks is a task of its own."""
-    sizes = sets.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
     bins = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = sets.join(sizes, "cluster").withColumn("block", F.when(F.col("blocks") == 1, 0).otherwise(block))
+    small = F.col("blocks") == 1
+    block = F.when(small, 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).cast("int").alias("block")
+    task = F.when(small, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")).alias("task")
+    placed = clusters.join(sizes, "cluster").select("doc_id", "blocks", block, task)
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    placed = placed.select("doc_id", "n", "shingles", "cluster", "blocks", "block", others).select(
-        "doc_id", "n", "shingles", "block",
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")).alias("task"),
-        F.when(F.col("blocks") == 1, -1).otherwise(F.least("block", "other")).alias("low"),
+    placed = sets.join(placed, "doc_id").select("doc_id", "n", "shingles", "blocks", "block", "task", others)
+    placed = placed.select(
+        "doc_id", "n", "shingles", "block", "task",
+        F.when(small, -1).otherwise(F.least("block", "other")).alias("low"),
         F.greatest("block", "other").alias("high"),
     )
 
