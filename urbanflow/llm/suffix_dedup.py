@@ -2,7 +2,7 @@
 
 A passage is any string of ``LENGTH`` bytes; equal ones are neighbours in a
 suffix array. To sort suffixes in many tasks, each passage goes to the bucket
-of its anchor, the 12-byte string of least hash inside it. Equal passages have
+of its anchor, the 8-byte string of least hash inside it. Equal passages have
 equal anchors, and neighbouring passages mostly share theirs, so that they
 travel as one segment of text. Within a bucket suffixes are sorted deep-shallow:
 multikey quicksort by eight bytes at a time to a shallow depth, then
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from urbanflow.llm.slices import slices
 
 LENGTH = 50
-ANCHOR = 12
+ANCHOR = 8
 SHALLOW = 24
 #: Bytes of segments in a bucket, about; segments take some 3.5 bytes for each byte of text.
 BUCKET_BYTES = 12_000_000
@@ -30,6 +30,9 @@ SEGMENTS_PER_TEXT = 3.5
 #: Longer texts are cut into overlapping parts.
 PART_BYTES = 8_000_000
 PLACE_BITS = 24
+LEVEL = 6  # of compression
+#: Larger slices settle more copies at once and compress better.
+SLICE_CHARS = 4_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 UNFACTOR = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -142,23 +145,32 @@ def repeated(data: np.ndarray, start: np.ndarray, doc: np.ndarray) -> np.ndarray
             return out
         several = np.maximum.reduceat(doc[rows], firsts) > np.minimum.reduceat(doc[rows], firsts)
         rows, group = rows[several[group]], group[several[group]]
-    raw = data.tobytes()
-    at = 0
-    for end in np.flatnonzero(np.diff(group, append=-1)) + 1:
+    raw, hits, at = data.tobytes(), [], 0
+    starts, docs, rows = start[rows].tolist(), doc[rows].tolist(), rows.tolist()
+    for end in (np.flatnonzero(np.diff(group, append=-1)) + 1).tolist():
         trie, least, own = BlindTrie(), {}, []
-        for row in rows[at:end].tolist():
-            text = trie.add(raw[start[row] + SHALLOW : start[row] + LENGTH])
+        for i in range(at, end):
+            text = trie.add(raw[starts[i] + SHALLOW : starts[i] + LENGTH])
             own.append(text)
-            least[text] = min(least.get(text, doc[row]), doc[row])
-        for row, text in zip(rows[at:end].tolist(), own):
-            out[row] = doc[row] > least[text]
+            least[text] = min(least.get(text, docs[i]), docs[i])
+        hits += [row for row, i, text in zip(rows[at:end], docs[at:end], own) if i > least[text]]
         at = end
+    out[hits] = True
     return out
 
 
+def joined(doc: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> list[np.ndarray]:
+    """The ranges in order, with those that overlap their forerunner or meet it
+    joined to it. Of ranges in one document a later one must end later."""
+    order = np.lexsort((begin, doc))
+    doc, begin, stop = doc[order], begin[order], stop[order]
+    new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (begin[1:] > stop[:-1])])[: len(doc)]
+    return [doc[new], begin[new], stop[np.append(new[1:], True)[: len(doc)]]]
+
+
 def packed(*columns: np.ndarray) -> bytes:
     sizes = np.array([c.nbytes for c in columns], "<i8")
-    return zstandard.ZstdCompressor(level=1).compress(b"".join([sizes.tobytes(), *(c.tobytes() for c in columns)]))
+    return zstandard.ZstdCompressor(level=LEVEL).compress(b"".join([sizes.tobytes(), *(c.tobytes() for c in columns)]))
 
 
 def unpacked(blob: bytes, *kinds: str) -> list[np.ndarray]:
@@ -178,7 +190,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         turn = 0
-        for frame in slices(frames):
+        for frame in slices(frames, chars=SLICE_CHARS):
             parts = [
                 (doc, at, part)
                 for doc, text in zip(frame.doc_id, (np.frombuffer(t.encode(), np.uint8) for t in frame.text))
@@ -200,7 +212,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         shift = np.array([at for _, at, _ in parts], np.int64) - ends + np.diff(ends, prepend=0)
         stop = start + count + LENGTH - 1
         first, _ = first_copies(segment_hashes(data, start, stop), doc)
-        done = packed(doc[~first], (start + shift[part])[~first], (stop + shift[part])[~first])
+        done = packed(*joined(doc[~first], (start + shift[part])[~first], (stop + shift[part])[~first]))
         bucket = (mixed(anchor) % np.uint64(buckets)).astype(np.int64)
         order = np.flatnonzero(first)
         order = order[np.argsort(bucket[order], kind="stable")]
@@ -227,7 +239,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             offset = np.arange(len(passages)) - np.repeat(np.cumsum(count[leader], dtype=np.int64) - count[leader], count[leader])
             hit = repeated(data, (end - size)[passages] + offset, doc[passages])
             again = np.flatnonzero(first & ~np.isin(np.arange(len(doc)), leader))
-            found.append([doc[passages[hit]], (begin[passages] + offset)[hit], (begin[passages] + offset)[hit] + LENGTH])
+            place = begin[passages[hit]] + offset[hit]
+            found.append(joined(doc[passages[hit]], place, place + LENGTH))
             if len(again) and hit.any():
                 found.append(copies(doc, begin, segment_hashes(data, end - size, end), passages[hit], offset[hit], again))
         return pd.DataFrame({n: np.concatenate(c) for n, c in zip(("doc_id", "begin", "stop"), zip(*found))}, dtype="int64")
