@@ -140,7 +140,7 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
             first: dict[bytes, int] = {}
             for i, s in sorted(zip(ids.tolist(), sets), key=lambda x: x[0]):
                 first.setdefault(s.tobytes(), i)
-            twins = np.array([first[s.tobytes()] for s in sets], np.int64)
+            twins = np.array([first[s.tobytes()] if len(s) else i for i, s in zip(ids.tolist(), sets)], np.int64)
             sizes = np.array([len(s) for s in sets], np.int64)
             own = np.flatnonzero(twins == ids)
             doc, shingle = np.repeat(ids[own], sizes[own]), np.concatenate([sets[i] for i in own])
