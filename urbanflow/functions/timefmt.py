@@ -24,14 +24,14 @@ def parse_wallclock(text: Column) -> Column:
     """``yyyy-MM-dd H:mm:ss`` text to ``timestamp_ntz``; NULL when malformed
     or not a real date (the strict pattern first, then a safe cast)."""
     return F.when(
-        text.rlike("^" + DATETIME_PATTERN + "$"), text.try_cast("timestamp_ntz")
+        text.rlike("^" + DATETIME_PATTERN + r"\z"), text.try_cast("timestamp_ntz")
     )
 
 
 def parse_date_and_time(date_text: Column, time_text: Column) -> Column:
     """A date field and a time-of-day field to one ``timestamp_ntz``."""
-    ok = date_text.rlike("^" + DATE_PATTERN + "$") & time_text.rlike(
-        "^" + TIME_PATTERN + "$"
+    ok = date_text.rlike("^" + DATE_PATTERN + r"\z") & time_text.rlike(
+        "^" + TIME_PATTERN + r"\z"
     )
     return F.when(ok, F.concat_ws(" ", date_text, time_text).try_cast("timestamp_ntz"))
 

@@ -13,17 +13,19 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanflow.operators import metro as m
 
+MERGES = "number long, version string, batch long"
 TRIP_COLUMNS = ["trip_id", "card_id", "enter_ts", "exit_ts", "origin", "destination"]
 
 
 class TripsStore:
     """Stored taps and trips under ``root``; each merge writes new versions
-    and then points ``current`` at them, so a failed merge leaves the
+    and then lists them in ``merges``, so a failed merge leaves the
     previous tables intact."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -31,20 +33,25 @@ class TripsStore:
         self.root = root.rstrip("/")
         self.version, self.last_batch = self._read_pointer()
 
-    def _pointer_path(self) -> str:
-        return f"{self.root}/_current"
-
     def _read_pointer(self):
+        """The newest finished merge. Only a store that was never written is
+        empty; any other trouble with reading is an error."""
         try:
-            row = self.spark.read.parquet(self._pointer_path()).first()
-        except Exception:  # no pointer yet: an empty store
-            return None, -1
+            merges = self.spark.read.schema(MERGES).parquet(f"{self.root}/merges")
+            row = merges.orderBy(F.desc("number")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            row = None
+        self.number = row["number"] if row else 0
         return (row["version"], row["batch"]) if row else (None, -1)
 
     def _write_pointer(self, version: str, batch: int) -> None:
-        self.spark.createDataFrame([(version, batch)], "version string, batch long").write.mode(
-            "overwrite"
-        ).parquet(self._pointer_path())
+        """Appends, so that a stop at any moment leaves the earlier entries."""
+        self.number += 1
+        self.spark.createDataFrame([(self.number, version, batch)], MERGES).write.mode("append").parquet(
+            f"{self.root}/merges"
+        )
 
     def _paths(self, version):
         return f"{self.root}/taps/{version}", f"{self.root}/trips/{version}"

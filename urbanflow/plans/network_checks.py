@@ -69,7 +69,7 @@ def network_edges(net: MetroNetwork, transfer_minutes: int = TRANSFER_MINUTES, r
     return rides.unionByName(transfers).groupBy("a", "b").agg(F.min("w").alias("w"))
 
 
-def metro_shortest_paths(spark, data_dir, max_rounds: int = 16) -> DataFrame:
+def metro_shortest_paths(spark, data_dir) -> DataFrame:
     """Least minutes between every ordered pair of distinct connected
     stations, by repeated min-plus squaring of the distance table (each round
     doubles the number of hops covered), next to the weight of the stored
@@ -77,7 +77,7 @@ def metro_shortest_paths(spark, data_dir, max_rounds: int = 16) -> DataFrame:
     net = MetroNetwork(spark, data_dir)
     edges = network_edges(net).persist()
     dist = edges.select(F.col("a").alias("o"), F.col("b").alias("d"), "w")
-    for _ in range(max_rounds):
+    while True:
         left = dist.alias("x")
         right = dist.select(F.col("o").alias("m"), F.col("d").alias("d2"), F.col("w").alias("w2"))
         longer = left.join(right, F.col("x.d") == F.col("m")).select(

@@ -15,12 +15,12 @@ from pyspark.sql import SparkSession
 OUTPUT_CONF = "urbanflow.output.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "urbanflow", **conf) -> SparkSession:
+def build_session(master: str | None = None, app: str = "urbanflow", **conf) -> SparkSession:
     """A session with the settings the jobs are written for (AQE on, UTC,
-    wall-clock timestamps, legacy charsets for GBK side files)."""
+    wall-clock timestamps, legacy charsets for GBK side files). Without
+    ``master`` the one that spark-submit names is used."""
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,6 +30,8 @@ def build_session(master: str = "local[*]", app: str = "urbanflow", **conf) -> S
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if master:
+        builder = builder.master(master)
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

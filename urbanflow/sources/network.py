@@ -117,19 +117,10 @@ def read_headways(raw_headways: DataFrame, raw_sections: DataFrame) -> DataFrame
     ).withColumn("k", F.col("k") + 1)
     codes = section_codes(raw_sections)
     joined = cells.join(F.broadcast(codes), "k", "left")
-    checked = joined.select(
-        headway_day_type(F.col("line_no")).alias("day_type"),
-        "slot",
-        F.coalesce(
-            _fail_unless(
-                F.col("n") == F.col("n_codes"),
-                F.concat(F.lit("malformed headway row: "), F.col("line_no").cast("string")),
-            ).cast("int"),
-            F.col("section"),
-        ).alias("section"),
-        "minutes",
-    )
-    return checked
+    malformed = F.concat(F.lit("malformed headway row: "), F.col("line_no").cast("string"))
+    # as a filter the check holds whichever columns are read
+    checked = joined.where(_fail_unless(F.col("n") == F.col("n_codes"), malformed).isNull())
+    return checked.select(headway_day_type(F.col("line_no")).alias("day_type"), "slot", "section", "minutes")
 
 
 def station_sections(stations: DataFrame, raw_sections: DataFrame) -> DataFrame:
