@@ -28,11 +28,9 @@ SHALLOW = 24
 BUCKET_BYTES = 12_000_000
 SEGMENTS_PER_TEXT = 3.5
 #: Longer texts are cut into overlapping parts.
-PART_BYTES = 8_000_000
+PART_BYTES = 4_000_000
 PLACE_BITS = 24
-LEVEL = 6  # of compression
-#: Larger slices settle more copies at once and compress better.
-SLICE_CHARS = 4_000_000
+LEVEL = 3  # of compression
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 UNFACTOR = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -190,7 +188,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         turn = 0
-        for frame in slices(frames, chars=SLICE_CHARS):
+        for frame in slices(frames):
             parts = [
                 (doc, at, part)
                 for doc, text in zip(frame.doc_id, (np.frombuffer(t.encode(), np.uint8) for t in frame.text))
