@@ -18,7 +18,7 @@ from urbanflow.llm.encoding import load_tokenizer
 
 ASCII_SPACE = r"[ \t\n\x0B\f\r]+"
 #: Frequent pre-tokens sent to every executor: at most so many, of at most so many characters each.
-FREQUENT = 100_000
+FREQUENT = 250_000
 FREQUENT_CHARS = 32
 
 
@@ -62,7 +62,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
         .checkpoint()
     )
     near = words.join(F.broadcast(frequent), "word").groupBy("doc_id").agg(F.sum("pieces").alias("n_tokens"))
-    rare = words.join(F.broadcast(frequent), "word", "left_anti").groupBy("doc_id", "word").count()
+    # dealt by pre-token at once, which serves both the frequencies and the join
+    rare = words.join(F.broadcast(frequent), "word", "left_anti").repartition("word").groupBy("doc_id", "word").count()
     far = rare.join(pieces.select("word", "pieces"), "word").select(
         "doc_id", (F.col("count") * F.col("pieces")).alias("n_tokens")
     )
