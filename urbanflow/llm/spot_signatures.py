@@ -117,12 +117,16 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     document; a null id has no next document, which counts as an empty one.
     """
     text = F.coalesce("text", F.lit("")).alias("text")
-    following = docs.select("doc_id", text).groupBy("doc_id").agg(F.min("text").alias("next_text"))
+    # dealt by id once, both to look texts up and to take them in
+    own = docs.where("doc_id is not null").select("doc_id", text).repartition("doc_id")
+    following = own.groupBy("doc_id").agg(F.min("text").alias("next_text"))
     following = following.join(next_ids(docs).select(F.col("doc_id").alias("own_id"), F.col("next_id").alias("doc_id")), "doc_id")
     following = following.select(F.col("own_id").alias("doc_id"), "next_text")
+    without_id = docs.where("doc_id is null").select("doc_id", text, F.lit("").alias("next_text"))
+    rows = own.join(following, "doc_id").unionByName(without_id)
     n, half = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
-    rows = docs.select("doc_id", text).join(following, "doc_id", "left").withColumn("edited", edited)
+    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
+    rows = rows.withColumn("edited", edited)
     sizes = rows.select(
         "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "text", "edited", "next_text"
     )
