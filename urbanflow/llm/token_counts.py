@@ -9,6 +9,7 @@ to these counts.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from urbanflow.llm.encoding import load_tokenizer
 
 ASCII_SPACE = r"[ \t\n\x0B\f\r]+"
-#: Frequent pre-tokens sent to every executor: at most so many, of at most so many characters each.
-FREQUENT = 250_000
-FREQUENT_CHARS = 32
+#: Frequent pre-tokens sent to every executor: pre-tokens of at most so many
+#: characters, and how many of them at most.
+FREQUENT = {32: 250_000, 4096: 1_000}
 
 
 def count_pieces(path: str):
@@ -54,13 +55,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
         .mapInPandas(count_pieces(tokenizer_path), "word string, uses long, pieces int")
         .checkpoint()
     )
-    frequent = (
-        pieces.where(F.length("word") <= FREQUENT_CHARS)
-        .orderBy(F.desc("uses"), "word")
-        .limit(FREQUENT)
-        .select("word", "pieces")
-        .checkpoint()
-    )
+    most_used = [
+        pieces.where(F.length("word") <= chars).orderBy(F.desc("uses"), "word").limit(count).select("word", "pieces")
+        for chars, count in FREQUENT.items()
+    ]
+    frequent = reduce(DataFrame.union, most_used).distinct().checkpoint()
     near = words.join(F.broadcast(frequent), "word").groupBy("doc_id").agg(F.sum("pieces").alias("n_tokens"))
     # dealt by pre-token at once, which serves both the frequencies and the join
     rare = words.join(F.broadcast(frequent), "word", "left_anti").repartition("word").groupBy("doc_id", "word").count()
