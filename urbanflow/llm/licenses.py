@@ -8,7 +8,9 @@ are built-in column functions and nothing is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,16 +82,24 @@ RULES = [
 ]
 
 
+#: One of these is in every known sentence.
+STEMS = ("licen", "permi", "copyright", "redistrib", "warrant", "rights")
+
+
+def has_stem(text: Column) -> Column:
+    return reduce(or_, (F.contains(F.lower(text), F.lit(stem)) for stem in STEMS))
+
+
 def sentence_identifiers(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in their order.
 
     A sentence ends at ``. ! ? : ;`` before white space, at a line end that an
     empty line or a capital follows, and at the end of the text.
     """
-    ends = F.split(F.coalesce(text, F.lit("")), r"[.!?:;]+(?=\s|$)|\n(?=\s*\n|\s*\p{Lu})")
+    ends = F.split(F.coalesce(text, F.lit("")), r"[.!?:;]++(?=\s|$)|\n[^\S\n]*+(?:\n\s*+|(?=\p{Lu}))")
     known = F.create_map(*(F.lit(x) for x in chain.from_iterable((s, k) for k, v in SENTENCES.items() for s in v)))
     shortest = min(len(s) for v in SENTENCES.values() for s in v)
-    possible = F.filter(ends, lambda s: (F.char_length(s) >= shortest) & s.rlike("(?i)licen|permi|copyright|redistrib|warrant|rights"))
+    possible = F.filter(ends, lambda s: (F.char_length(s) >= shortest) & has_stem(s))
     normal = F.transform(possible, lambda s: F.trim(F.lower(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " "))))
     return F.array_compact(F.transform(normal, lambda s: known[s]))
 
@@ -104,7 +114,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     empty texts have no licence; repeated rows are scanned each; other columns
     are ignored.
     """
-    found = docs.select("doc_id", sentence_identifiers(F.col("text")).alias("sentences")).where("size(sentences) > 0")
+    found = docs.where(has_stem(F.col("text"))).select("doc_id", sentence_identifiers(F.col("text")).alias("sentences")).where("size(sentences) > 0")
     # identifiers with a space on each side, so that one never matches inside another
     found = found.withColumn("left", F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")))
     names = []
