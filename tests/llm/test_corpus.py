@@ -237,6 +237,8 @@ def test_toxicity_on_held_out_rows(spark, no_docs):
     assert sum(found[i].predicted == y for i, y in held) > 0.97 * len(held)
     assert found[1000].predicted == 0
     assert drop_toxic(docs, labels).count() == 901 - sum(r.predicted for r in found.values())
+    again = score_toxicity(docs.union(docs), labels.union(labels)).where("held_out").distinct()
+    assert {(r.doc_id, r.predicted) for r in again.collect()} == {(i, r.predicted) for i, r in found.items() if r.held_out}
     assert score_toxicity(no_docs, labels).count() == 0
     assert {r.predicted for r in score_toxicity(docs, labels.limit(0)).collect()} == {0}
 

@@ -10,7 +10,7 @@ its toxic share accounts for, held at zero where the estimate falls below it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -107,9 +107,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.n
     from all labelled rows without reading their labels, so that its toxic
     share is the one that labels show. Both samples are bounded, drawn evenly
     by a hash of ``doc_id`` and learnt from whole texts. Null labels and labels
-    without a document are ignored; without toxic examples nothing is toxic.
+    without a document are ignored; without toxic examples nothing is toxic. An
+    id labelled more than once is toxic if any of its labels says so; of texts
+    that share an id the least one is learnt from.
     """
-    rows = labels.where("toxic in (0, 1)").where(~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    rows = labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out())
+    rows = rows.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     counts = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     n_toxic, n = counts.get(1, 0), sum(counts.values())
     prior = min(0.9, max(1e-4, n_toxic / max(n, 1)))
@@ -119,7 +122,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.n
         ((F.col("toxic") == 1) & drawn(1, TOXIC_SAMPLE, n_toxic)).alias("example"),
         drawn(2, UNLABELLED_SAMPLE, n).alias("unlabelled"),
     ).where("example or unlabelled")
-    texts = docs.select("doc_id", "text").join(rows, "doc_id").select("text", "example", "unlabelled")
+    # one row for each drawn id, so the samples' bounds hold for what is broadcast and for what is learnt
+    texts = docs.select("doc_id", "text").join(F.broadcast(rows), "doc_id")
+    texts = texts.groupBy("doc_id", "example", "unlabelled").agg(F.min("text").alias("text")).drop("doc_id")
 
     def to_bins(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames):
@@ -140,6 +145,29 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.n
     return np.array(model.bins, np.int64), np.array(model.weights), model.bias
 
 
+def toxicity_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """A column function from a text to its score, learnt from ``docs``."""
+    bins, weights, bias = learn_toxicity(docs, labels)
+    model = docs.sparkSession.sparkContext.broadcast((dict(zip(bins.tolist(), range(len(bins)))), weights, bias))
+
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        column, weights, bias = model.value
+        telling: dict[str, tuple[int, ...]] = {}
+        for batch in batches:
+            scores = [np.empty(0)]
+            for frame in slices([batch.to_frame("text")]):
+                texts = [set(WORD.findall(t.lower())) for t in frame.text]
+                if len(telling) > 1_000_000:
+                    telling.clear()
+                for word in set().union(*texts).difference(telling):
+                    telling[word] = tuple(column[b] for b in features(word) if b in column)
+                found = ({c for columns in map(telling.__getitem__, words) for c in columns} for words in texts)
+                scores.append(sigmoid(np.array([weights[list(columns)].sum() if columns else 0.0 for columns in found]) + bias))
+            yield pd.Series(np.concatenate(scores))
+
+    return F.pandas_udf(scored, "double")
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``held_out``, ``score`` (0 to
     1, higher: likelier toxic) and ``predicted`` (1 from 0.5 on).
@@ -147,29 +175,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Scores come from the text alone. Null and empty texts get the score of a
     text without any telling word. Repeated rows are scored each.
     """
-    bins, weights, bias = learn_toxicity(docs, labels)
-    model = docs.sparkSession.sparkContext.broadcast((dict(zip(bins.tolist(), range(len(bins)))), weights, bias))
-
-    def scored(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        column, weights, bias = model.value
-        telling: dict[str, tuple[int, ...]] = {}
-        for frame in slices(frames):
-            texts = [set(WORD.findall(t.lower())) for t in frame.text]
-            if len(telling) > 1_000_000:
-                telling.clear()
-            for word in set().union(*texts).difference(telling):
-                telling[word] = tuple(column[b] for b in features(word) if b in column)
-            found = ({c for columns in map(telling.__getitem__, words) for c in columns} for words in texts)
-            z = np.array([weights[list(columns)].sum() if columns else 0.0 for columns in found]) + bias
-            yield frame[["doc_id", "held_out"]].assign(score=sigmoid(z))
-
-    rows = docs.select("doc_id", held_out().alias("held_out"), "text")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, score double"
-    return rows.mapInPandas(scored, schema).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    score = toxicity_scorer(docs, labels)
+    rows = docs.select("doc_id", held_out().alias("held_out"), score(F.col("text")).alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id isn't that of a
-    text scored as toxic. Rows with a null ``doc_id`` stay."""
-    toxic = score_toxicity(docs, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs``, with all their columns, whose text isn't scored as
+    toxic. Each row is judged where it lies; nothing is shuffled."""
+    score = toxicity_scorer(docs, labels)
+    return docs.where(score(F.col("text")) < 0.5)
