@@ -1,19 +1,21 @@
 """Forecasting jobs trained on the first two days and judged on the third.
 
-Both models are lookup estimators fitted with Spark aggregates: medians of
-run times per route, direction, link and hour with coarser fallbacks, and
-mean pick-ups per cell and hour of day. Each job writes its test error next
+Both are fitted with Spark aggregates: medians of run times per route,
+direction, link and hour with coarser fallbacks, and pick-up rates whose blend
+is learnt by forecasting one training day from the other. Each job writes its test error next
 to the baseline's into a metrics table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanflow.functions.timefmt import floor_hour
 from urbanflow.plans import bus, taxi
-from urbanflow.session import output_path
+from urbanflow.session import fresh_path, output_path
 
 TRAIN_DAYS = ("2026-03-05", "2026-03-06")
 TEST_DAY = "2026-03-07"
@@ -57,36 +59,68 @@ def bus_run_time_model(spark, data_dir) -> DataFrame:
     return scored.select("arrive_event_id", "seconds", "predicted_s")
 
 
+#: How far a forecast may lean on the cell's own count in that hour of day.
+OWN_WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
+CELL = ["lon_index", "lat_index"]
+
+
+def pickup_rates(hourly: DataFrame, days: tuple[str, ...]) -> DataFrame:
+    """For each cell seen on ``days`` and hour of day: ``own``, its mean
+    pick-ups in that hour, and ``shaped``, its daily mean spread over the day
+    as all cells together are."""
+    seen = hourly.where(F.col("day").isin(*days))
+    own = seen.groupBy(*CELL, "hod").agg((F.sum("pickups") / len(days)).alias("own"))
+    daily = seen.groupBy(*CELL).agg((F.sum("pickups") / len(days)).alias("daily"))
+    share = seen.groupBy("hod").agg(F.sum("pickups").alias("n"))
+    share = share.select("hod", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
+    hours = daily.withColumn("hod", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    rates = hours.join(F.broadcast(share), "hod", "left").join(own, [*CELL, "hod"], "left")
+    shaped = F.coalesce(F.col("daily") * F.col("share"), F.lit(0.0))
+    return rates.select(*CELL, "hod", F.coalesce("own", F.lit(0.0)).alias("own"), shaped.alias("shaped"))
+
+
+def expected_pickups(weight: float) -> Column:
+    """Median of a Poisson count at the blended rate, which has the least
+    absolute error."""
+    rate = weight * F.col("own") + (1 - weight) * F.col("shaped")
+    return F.when(rate > 0, F.greatest(F.floor(rate + 1 / 3 - 0.02 / rate), F.lit(0))).otherwise(0).cast("double")
+
+
+def learnt_weight(hourly: DataFrame) -> float:
+    """The weight with the least error when each training day is forecast from the others."""
+    errors = []
+    for day in TRAIN_DAYS:
+        truth = hourly.where(F.col("day") == day).select(*CELL, "hod", "pickups")
+        rates = pickup_rates(hourly, tuple(d for d in TRAIN_DAYS if d != day))
+        both = rates.join(truth, [*CELL, "hod"], "full").fillna(0, ["own", "shaped", "pickups"])
+        errors.append(both.select(*(F.abs(expected_pickups(w) - F.col("pickups")).alias(f"e{i}") for i, w in enumerate(OWN_WEIGHTS))))
+    total = reduce(DataFrame.union, errors).agg(*(F.sum(f"e{i}") for i in range(len(OWN_WEIGHTS)))).first()
+    return min(zip((e or 0.0 for e in total), OWN_WEIGHTS))[1]
+
+
 def taxi_pickup_forecast(spark, data_dir) -> DataFrame:
-    """Forecast pick-ups per cell and hour of the test day as the mean of the
-    same cell and hour of day over the training days (absent hours count 0)."""
+    """Forecast pick-ups per cell and hour of the test day.
+
+    A cell's rate blends its own count in that hour of day with its daily
+    count spread like the whole city's; the blend is learnt on the training
+    days alone. The error is written next to that of the baseline, the plain
+    mean of the same cell and hour of day."""
     grid = taxi.compute_grid(spark, data_dir)
-    hourly = grid.groupBy("lon_index", "lat_index", floor_hour(F.col("bucket")).alias("hour")).agg(
-        F.sum("pickups").cast("long").alias("pickups")
-    )
-    hourly = hourly.withColumn("day", F.to_date("hour").cast("string")).withColumn("hod", F.hour("hour"))
-    train = hourly.where(F.col("day").isin(*TRAIN_DAYS))
-    profile = train.groupBy("lon_index", "lat_index", "hod").agg(
-        (F.sum("pickups") / F.lit(len(TRAIN_DAYS))).alias("predicted")
-    )
-    cells = hourly.where(F.col("pickups") > 0).select("lon_index", "lat_index").distinct()
+    hourly = grid.groupBy(*CELL, floor_hour(F.col("bucket")).alias("hour")).agg(F.sum("pickups").cast("long").alias("pickups"))
+    path = fresh_path(spark, "hourly-pickups")
+    hourly.withColumn("day", F.to_date("hour").cast("string")).withColumn("hod", F.hour("hour")).write.parquet(path)
+    hourly = spark.read.parquet(path)
+    cells = hourly.where(F.col("pickups") > 0).select(*CELL).distinct()
     start = F.lit(f"{TEST_DAY} 00:00:00").cast("timestamp_ntz")
     end = F.lit(f"{TEST_DAY} 23:00:00").cast("timestamp_ntz")
-    grid_hours = cells.select(
-        "lon_index", "lat_index", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 HOUR"))).alias("hour")
-    ).withColumn("hod", F.hour("hour"))
-    truth = hourly.where(F.col("day") == TEST_DAY).select("lon_index", "lat_index", "hour", "pickups")
+    hours = F.explode(F.sequence(start, end, F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    test = cells.select(*CELL, hours).withColumn("hod", F.hour("hour"))
+    truth = hourly.where(F.col("day") == TEST_DAY).select(*CELL, "hour", "pickups")
     scored = (
-        grid_hours.join(truth, ["lon_index", "lat_index", "hour"], "left")
-        .join(profile, ["lon_index", "lat_index", "hod"], "left")
-        .select(
-            "lon_index",
-            "lat_index",
-            "hour",
-            F.coalesce("pickups", F.lit(0)).cast("long").alias("pickups"),
-            F.coalesce("predicted", F.lit(0.0)).alias("predicted"),
-        )
-        .withColumn("baseline", F.col("predicted"))
+        test.join(truth, [*CELL, "hour"], "left")
+        .join(pickup_rates(hourly, TRAIN_DAYS), [*CELL, "hod"], "left")
+        .fillna(0, ["pickups", "own", "shaped"])
+        .select(*CELL, "hour", "pickups", expected_pickups(learnt_weight(hourly)).alias("predicted"), F.col("own").alias("baseline"))
     )
     _write_metrics(spark, "taxi_pickup_forecast", scored, "pickups", "predicted", "baseline")
     return scored.drop("baseline")
