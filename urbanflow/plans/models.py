@@ -1,8 +1,7 @@
 """Forecasting jobs trained on the first two days and judged on the third.
 
-Both are fitted with Spark aggregates: medians of run times per route,
-direction, link and hour with coarser fallbacks, and pick-up rates whose blend
-is learnt by forecasting one training day from the other. Each job writes its test error next
+Both are fitted with Spark aggregates, medians of run times and rates of
+pick-ups, whose blend is learnt by predicting one training day from the other. Each job writes its test error next
 to the baseline's into a metrics table.
 """
 
@@ -21,10 +20,6 @@ TRAIN_DAYS = ("2026-03-05", "2026-03-06")
 TEST_DAY = "2026-03-07"
 
 
-def _median(col: str):
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {col})").cast("double")
-
-
 def _write_metrics(spark, name, scored: DataFrame, truth: str, pred: str, base: str) -> None:
     m = scored.agg(
         F.avg(F.abs(F.col(pred) - F.col(truth))).alias("model_mae"),
@@ -34,27 +29,51 @@ def _write_metrics(spark, name, scored: DataFrame, truth: str, pred: str, base:
     m.write.mode("overwrite").parquet(output_path(spark, f"{name}_metrics"))
 
 
+LINK = ["route_id", "direction", "link"]
+#: How many runs of an hour the median of the whole link counts for.
+LINK_RUNS = (0, 1, 3, 10, 30, 100)
+
+
+def with_medians(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """``rows`` with the median run times of ``train``: ``in_hour`` over ``n``
+    runs of the same link and hour, and ``on_link``, or that of all runs for a
+    link without any."""
+    in_hour = train.groupBy(*LINK, "hour").agg(F.median("seconds").alias("in_hour"), F.count("*").alias("n"))
+    on_link = train.groupBy(*LINK).agg(F.median("seconds").alias("on_link"))
+    overall = train.agg(F.median("seconds")).first()[0]  # one number
+    found = rows.join(in_hour, [*LINK, "hour"], "left").join(on_link, LINK, "left")
+    return found.withColumn("on_link", F.coalesce("on_link", F.lit(overall).cast("double")))
+
+
+def expected_seconds(link_runs: int) -> Column:
+    blend = (F.col("n") * F.col("in_hour") + link_runs * F.col("on_link")) / (F.col("n") + link_runs)
+    return F.when(F.col("n").isNull(), F.col("on_link")).otherwise(blend)
+
+
+def learnt_link_runs(train: DataFrame) -> int:
+    """The choice with the least error when each training day is predicted from the others."""
+    errors = []
+    for day in TRAIN_DAYS:
+        rows = with_medians(train.where(F.col("day") == day), train.where(F.col("day") != day))
+        errors.append(rows.select(*(F.abs(expected_seconds(k) - F.col("seconds")).alias(f"e{k}") for k in LINK_RUNS)))
+    total = reduce(DataFrame.union, errors).agg(*(F.sum(f"e{k}") for k in LINK_RUNS)).first()
+    return min(zip((e or 0.0 for e in total), LINK_RUNS))[1]
+
+
 def bus_run_time_model(spark, data_dir) -> DataFrame:
-    """Predict run seconds from route, direction, link and departure hour:
-    the training median of the finest key seen in training (link and hour,
-    then link, then all runs)."""
+    """Predict run seconds from route, direction, link and departure hour.
+
+    The median of the link in that hour is drawn towards the link's median over
+    the day, the more so the fewer runs it rests on; how much is learnt on the
+    training days alone. The error is written next to that of the baseline, the
+    plain median of the finest key seen in training."""
+    path = fresh_path(spark, "bus-runs")
     runs = bus.compute_runs(spark, data_dir).dropDuplicates(["arrive_event_id"])
-    day = F.to_date("depart_ts").cast("string")
-    runs = runs.withColumn("hour", F.hour("depart_ts")).withColumn("day", day)
+    runs.withColumn("hour", F.hour("depart_ts")).withColumn("day", F.to_date("depart_ts").cast("string")).write.parquet(path)
+    runs = spark.read.parquet(path)
     train = runs.where(F.col("day").isin(*TRAIN_DAYS))
-    test = runs.where(F.col("day") == TEST_DAY)
-    keys_fine = ["route_id", "direction", "link", "hour"]
-    keys_link = ["route_id", "direction", "link"]
-    fine = train.groupBy(*keys_fine).agg(_median("seconds").alias("m_fine"))
-    link = train.groupBy(*keys_link).agg(_median("seconds").alias("m_link"))
-    overall = train.agg(_median("seconds").alias("m_all")).first()["m_all"]  # one number
-    scored = (
-        test.join(fine, keys_fine, "left")
-        .join(link, keys_link, "left")
-        .withColumn("m_all", F.lit(overall).cast("double"))
-        .withColumn("predicted_s", F.coalesce("m_fine", "m_link", "m_all"))
-        .withColumn("baseline_s", F.coalesce("m_fine", "m_link", "m_all"))
-    )
+    scored = with_medians(runs.where(F.col("day") == TEST_DAY), train)
+    scored = scored.withColumns({"predicted_s": expected_seconds(learnt_link_runs(train)), "baseline_s": expected_seconds(0)})
     _write_metrics(spark, "bus_run_time_model", scored, "seconds", "predicted_s", "baseline_s")
     return scored.select("arrive_event_id", "seconds", "predicted_s")
 
