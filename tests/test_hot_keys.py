@@ -1,10 +1,11 @@
-"""Splitting busy entities into time chunks must not change any result.
+"""Splitting busy entities into chunks must not change any result.
 
 A policy with tiny chunks forces the chunked path on the busiest cards,
 vehicles and taxis; every result must equal the plain per-entity windows.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from urbanflow.operators import bus as b
@@ -12,8 +13,10 @@ from urbanflow.operators import metro as m
 from urbanflow.operators import taxi as t
 from urbanflow.operators.sequence import HotKeyPolicy, find_hot_keys
 from urbanflow.plans import bus, metro, taxi
+from urbanflow.plans.reports import number_rows
 
-FORCED = HotKeyPolicy(sample_fraction=0.5, min_share=0.005, min_sample_rows=5, target_rows=40, min_chunk_seconds=60)
+FORCED = HotKeyPolicy(sample_fraction=0.5, target_rows=400)
+FEW_ROWS = HotKeyPolicy(sample_fraction=0.5, target_rows=100)
 
 
 def _rows(df):
@@ -28,19 +31,19 @@ def data_dir(request):
 
 def test_forced_policy_finds_hot_keys(spark, data_dir):
     pings = taxi.pings(spark, data_dir)
-    hot = find_hot_keys(pings, ["taxi_id"], "ts", FORCED)
-    assert hot is not None and hot.count() >= 1
+    hot = find_hot_keys(pings, ["taxi_id"], FORCED)
+    assert hot.count() >= 1
 
 
 def test_trips_same_when_split(spark, data_dir):
     taps = metro.card_taps(spark, data_dir)
-    assert_same_rows(m.pair_trips(taps, policy=FORCED), _rows(m.pair_trips(taps, policy=None)))
+    assert_same_rows(m.pair_trips(taps, policy=FEW_ROWS), _rows(m.pair_trips(taps, policy=None)))
 
 
 def test_bus_runs_same_when_split(spark, data_dir):
     ev = bus.events_with_seq(spark, data_dir)
     for first in (False, True):
-        split = b.bus_run_times(ev, first_arrival_only=first, policy=FORCED)
+        split = b.bus_run_times(ev, first_arrival_only=first, policy=FEW_ROWS)
         assert_same_rows(split, _rows(b.bus_run_times(ev, first_arrival_only=first, policy=None)))
 
 
@@ -63,3 +66,33 @@ def test_taxi_analyses_same_when_split(spark, data_dir):
     pings = taxi.pings(spark, data_dir)
     for op in (t.shifts, t.parking_sessions, t.hired_trips):
         assert_same_rows(op(pings, policy=FORCED), _rows(op(pings, policy=None)))
+
+
+def test_row_numbers_same_when_split(spark):
+    """A folder's order need not follow time; NULL keys and repeated rows count too."""
+    rows = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, null, if(id % 3 = 1, 'a', cast(id as string))) file",
+        "id % 2 direction",
+        "(id * 7919) % 500 depart",
+    )
+    rows = rows.union(rows.limit(100))
+    order = ["direction", "depart"]
+    policy = HotKeyPolicy(sample_fraction=0.5, target_rows=100)
+    assert find_hot_keys(rows, ["file"], policy).count() == 2
+    assert_same_rows(number_rows(rows, order, policy), _rows(number_rows(rows, order, None)))
+
+
+def test_long_tracks_keep_exact_mean_speeds(spark):
+    """Segments late in a long track have the mean of their own speeds."""
+    pings = spark.range(200_000).select(
+        F.col("id").alias("ping_id"),
+        F.lit("7").alias("taxi_id"),
+        F.expr("timestamp_ntz'2026-03-05 00:00:00' + make_dt_interval(0, 0, 0, id * 10)").alias("ts"),
+        F.lit(0).alias("vacant"),
+        F.lit(121.5).cast("float").alias("lon"),
+        F.lit(31.2).cast("float").alias("lat"),
+        F.when(F.col("id") < 100_000, 249.9).otherwise(0.1).cast("float").alias("speed"),
+        F.lit(0).alias("heading"),
+    )
+    late = t.taxi_segments(pings).where("ping_id > 100100").agg(F.min("mean_speed"), F.max("mean_speed")).first()
+    assert late[0] == late[1] == pytest.approx(0.1, abs=1e-8)

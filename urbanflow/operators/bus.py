@@ -2,7 +2,7 @@
 and journeys.
 
 All per-vehicle logic is a window over (route, vehicle) in time order, with
-hot vehicles split into time chunks (see ``sequence``). The run matcher is an
+hot vehicles split into chunks (see ``sequence``). The run matcher is an
 as-of join written as a running "last departure seen" value.
 """
 
@@ -113,7 +113,7 @@ def bus_run_times(
         seconds_between(d["ts"], F.col("ts")).alias("seconds"),
         F.col("event_id").alias("arrive_event_id"),
     ]
-    return split_run(events_with_seq, VEHICLE, "ts", walk, policy)
+    return split_run(events_with_seq, VEHICLE, ORDER, walk, policy)
 
 
 def order_runs(runs: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def dwell_times(events_with_seq: DataFrame, policy: HotKeyPolicy | None = DEFAUL
     return split_run(
         events_with_seq,
         VEHICLE,
-        "ts",
+        ORDER,
         lambda rows, chunked: carry(rows, VEHICLE, ORDER, specs, chunked).where(ok).select(*_dwell_columns()),
         policy,
     )
@@ -168,7 +168,7 @@ def observed_headways(events_with_seq: DataFrame, policy: HotKeyPolicy | None =
     def walk(rows, chunked):
         return carry(rows, keys, ORDER, specs, chunked).where(~F.col("first")).select(*_headway_columns())
 
-    return split_run(deps, keys, "ts", walk, policy)
+    return split_run(deps, keys, ORDER, walk, policy)
 
 
 def _headway_columns():
@@ -220,6 +220,6 @@ def journeys(
             F.count(F.lit(1)).alias("events"),
         )
 
-    return split_run(ev, VEHICLE, "ts", walk, policy).select(
+    return split_run(ev, VEHICLE, ORDER, walk, policy).select(
         "route_id", "vehicle_id", "direction", "start_ts", "end_ts", "first_seq", "last_seq", "stops", "events"
     )

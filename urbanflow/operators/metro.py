@@ -73,7 +73,7 @@ def pair_trips(taps: DataFrame, policy: HotKeyPolicy | None = DEFAULT_POLICY) ->
             F.col("station").alias("destination"),
         )
 
-    return split_run(kept, ["card_id"], "ts", walk, policy)
+    return split_run(kept, ["card_id"], ["ts", "tap_id"], walk, policy)
 
 
 def normalize_stations(trips: DataFrame) -> DataFrame:

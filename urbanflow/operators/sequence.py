@@ -1,199 +1,101 @@
-"""Per-entity time-ordered logic that survives hot keys.
+"""Per-entity ordered logic that survives hot keys.
 
 Trip pairing, bus run matching and taxi segmentation all walk each entity's
-rows in time order (a card, a vehicle, a taxi). A plain window partitioned by
-the entity puts every row of one entity in one task, and the feeds have such
+rows in order (a card, a vehicle, a taxi). A plain window partitioned by the
+entity puts every row of one entity in one task, and the feeds have such
 entities: a test card, a placeholder taxi id shared by unregistered devices.
 
-``split_hot_keys`` finds entities that hold a large share of the rows and
-gives each of their rows a time chunk; every other row gets a NULL chunk.
-Windows are then partitioned by (entity, chunk), so a hot entity is spread
-over many tasks, and ``carry`` stitches the chunks back together: each chunk
-of a hot entity is summarised (its last row, its sums, its last non-NULL
-value), the summaries are scanned per entity in chunk order, and the carried
-state is joined back to the rows. Summaries exist only for hot chunks, so the
-extra work is tiny; ordinary entities take the plain window path unchanged.
-
-Ordinary and hot entities run as two separate plans (``split_run``): the
-ordinary plan is a chain of plain windows over one shuffle; only the hot plan
-carries chunk summaries, and each of its stages goes through one exchange
-that both the window and the summary read, so no stage is computed twice.
-
-Each stage of the hot plan is materialised once (``checkpoint`` into the
-cluster's checkpoint folder), because its rows feed both the chunk
-summaries and the join that stitches them back; this also cuts the lineage
-of long hot plans, so a lost executor does not replay every stage.
+``split_run`` runs ordinary and hot entities as two plans. Ordinary entities
+are a chain of plain windows over one shuffle and one sort. The rows of hot
+entities are range-partitioned by entity and the caller's own order, so chunks
+hold about equally many rows however they lie in time. Each row gets its place
+in that order once; all later passes follow the place, so rows that tie keep
+one order throughout. ``carry`` stitches the chunks together: each chunk is
+summarised (its last row, its sums, its last non-NULL value), the summaries are
+scanned per entity in chunk order, and the carried state is joined back.
+
+Each stage of the hot plan is checkpointed into the cluster's checkpoint
+folder, because its rows feed both the summaries and the join that stitches
+them back; this also cuts the lineage of long hot plans, so a lost executor does
+not replay every stage.
 
 The split never changes results: it only decides which rows share a task.
-Hot keys are detected on a random sample of the key column because a miss
+Hot keys are detected on a random sample of the key columns because a miss
 merely costs time; the results are exact either way.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from urbanflow.functions.timefmt import epoch_seconds
+from urbanflow.operators.sizing import broadcast_if_small
 
-CHUNK = "_chunk"
+#: On rows of hot entities: the entity's number, the chunk and the row's place.
+ENTITY, CHUNK, PLACE = "_entity", "_chunk", "_place"
+HOT_BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class HotKeyPolicy:
     """When an entity counts as hot and how finely it is cut.
 
-    An entity is hot when it holds at least ``min_share`` of the sampled rows
-    (so at most ``1 / min_share`` entities are hot, which bounds the broadcast
-    of the hot list) and more rows than one chunk should hold. A hot entity is
-    cut into time chunks of about ``target_rows`` rows each, never shorter than
-    ``min_chunk_seconds``. An entity that fits in one chunk gains nothing
-    from splitting and takes the plain path.
+    An entity is hot when it has more than two chunks' worth of rows, as
+    estimated from a sample; its share of all rows doesn't matter. Chunks hold
+    about ``target_rows`` rows each.
     """
 
     sample_fraction: float = 0.02
-    min_share: float = 0.01
-    min_sample_rows: int = 20
     target_rows: int = 2_000_000
-    min_chunk_seconds: int = 60
     seed: int = 17
 
 
 DEFAULT_POLICY = HotKeyPolicy()
 
 
-def find_hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts_col: str,
-    policy: HotKeyPolicy = DEFAULT_POLICY,
-):
-    """The hot entities as a small DataFrame (keys + ``_chunk_seconds``), or
-    None when there are none. At most ``1 / min_share`` rows by construction."""
-    keys = list(keys)
-    sample = (
-        df.select(*keys, ts_col)
-        .where(F.col(ts_col).isNotNull())
-        .sample(fraction=policy.sample_fraction, seed=policy.seed)
-        .persist()
-    )
-    try:
-        sampled = sample.count()
-        threshold = max(policy.min_sample_rows, int(policy.min_share * sampled) + 1)
-        hot = (
-            sample.groupBy(*keys)
-            .agg(
-                F.count(F.lit(1)).alias("_n"),
-                epoch_seconds(F.min(ts_col)).alias("_t0"),
-                epoch_seconds(F.max(ts_col)).alias("_t1"),
-            )
-            .where(F.col("_n") >= threshold)
-            .where(F.col("_n") / F.lit(policy.sample_fraction) > F.lit(2 * policy.target_rows))
-            .collect()
-        )
-    finally:
-        sample.unpersist()
-    if not hot:
-        return None
-    rows = []
-    for r in hot:
-        estimated_rows = r["_n"] / policy.sample_fraction
-        span = max(1, r["_t1"] - r["_t0"])
-        chunk_seconds = max(
-            policy.min_chunk_seconds, int(span * policy.target_rows / estimated_rows)
-        )
-        rows.append(tuple(r[k] for k in keys) + (chunk_seconds,))
-    key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    ddl = ", ".join(f"`{k}` {key_types[k]}" for k in keys) + ", _chunk_seconds long"
-    return df.sparkSession.createDataFrame(rows, ddl)
+def find_hot_keys(df: DataFrame, keys: Sequence[str], policy: HotKeyPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The hot entities: their keys as ``_key_0``, ``_key_1`` ..., a number for
+    each and its estimated ``_rows``. NULL is a key like any other."""
+    named = [F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)]
+    sample = df.select(*named).sample(fraction=policy.sample_fraction, seed=policy.seed)
+    counts = sample.groupBy(*sample.columns).agg((F.count("*") / policy.sample_fraction).alias("_rows"))
+    hot = counts.where(F.col("_rows") > 2 * policy.target_rows)
+    return hot.withColumn(ENTITY, F.monotonically_increasing_id()).checkpoint()
 
 
 def split_run(
     df: DataFrame,
     keys: Sequence[str],
-    ts_col: str,
+    order: Sequence[str],
     walk,
     policy: HotKeyPolicy | None = DEFAULT_POLICY,
 ) -> DataFrame:
     """Run ``walk(rows, chunked)`` separately over ordinary entities
-    (``chunked=False``: plain windows) and hot ones (``chunked=True``: time
-    chunks stitched by ``carry``), and union the results."""
-    keys = list(keys)
-    hot = find_hot_keys(df, keys, ts_col, policy) if policy else None
-    if hot is None:
-        return walk(df.withColumn(CHUNK, F.lit(None).cast("long")), False)
-    marked = df.join(F.broadcast(hot), keys, "left")
-    ordinary = marked.where(F.col("_chunk_seconds").isNull()).drop("_chunk_seconds").withColumn(
-        CHUNK, F.lit(None).cast("long")
+    (``chunked=False``: plain windows) and hot ones (``chunked=True``: chunks
+    in ``order``, stitched by ``carry``), and union the results."""
+    hot = find_hot_keys(df, keys, policy) if policy else None
+    estimated = hot.agg(F.sum("_rows")).first()[0] if hot else None
+    if not estimated:
+        return walk(df, False)
+    hot = broadcast_if_small(hot.drop("_rows"), HOT_BROADCAST_ROWS)
+    same = reduce(and_, (df[k].eqNullSafe(hot[f"_key_{i}"]) for i, k in enumerate(keys)))
+    chunks = max(2, round(estimated / policy.target_rows))
+    busy = (
+        df.join(hot, same)
+        .drop(*(f"_key_{i}" for i in range(len(keys))))
+        .repartitionByRange(chunks, ENTITY, *order)
+        .sortWithinPartitions(ENTITY, *order)
+        .withColumn(CHUNK, F.spark_partition_id())
+        .withColumn(PLACE, F.monotonically_increasing_id())
+        .checkpoint()
     )
-    busy = marked.where(F.col("_chunk_seconds").isNotNull()).withColumn(
-        CHUNK, F.floor(epoch_seconds(F.col(ts_col)) / F.col("_chunk_seconds")).cast("long")
-    ).drop("_chunk_seconds")
-    return walk(ordinary, False).unionByName(walk(busy, True))
-
-
-def split_hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts_col: str,
-    policy: HotKeyPolicy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Add ``_chunk``: NULL for ordinary entities, a time-chunk number for hot
-    ones. Chunk numbers increase with time, so (entity, chunk, ts) order is
-    the entity's time order."""
-    keys = list(keys)
-    sample = (
-        df.select(*keys, ts_col)
-        .where(F.col(ts_col).isNotNull())
-        .sample(fraction=policy.sample_fraction, seed=policy.seed)
-        .persist()
-    )
-    try:
-        sampled = sample.count()
-        threshold = max(policy.min_sample_rows, int(policy.min_share * sampled) + 1)
-        # at most 1 / min_share keys reach the threshold: a bounded list
-        hot = (
-            sample.groupBy(*keys)
-            .agg(
-                F.count(F.lit(1)).alias("_n"),
-                epoch_seconds(F.min(ts_col)).alias("_t0"),
-                epoch_seconds(F.max(ts_col)).alias("_t1"),
-            )
-            .where(F.col("_n") >= threshold)
-            .collect()
-        )
-    finally:
-        sample.unpersist()
-    if not hot:
-        return df.withColumn(CHUNK, F.lit(None).cast("long"))
-    spark = df.sparkSession
-    rows = []
-    for r in hot:
-        estimated_rows = r["_n"] / policy.sample_fraction
-        span = max(1, r["_t1"] - r["_t0"])
-        chunk_seconds = max(
-            policy.min_chunk_seconds, int(span * policy.target_rows / estimated_rows)
-        )
-        rows.append(tuple(r[k] for k in keys) + (chunk_seconds,))
-    key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    ddl = ", ".join(f"`{k}` {key_types[k]}" for k in keys) + ", _chunk_seconds long"
-    hot_df = spark.createDataFrame(rows, ddl)
-    marked = df.join(F.broadcast(hot_df), keys, "left")
-    return marked.withColumn(
-        CHUNK,
-        F.when(
-            F.col("_chunk_seconds").isNotNull(),
-            F.floor(epoch_seconds(F.col(ts_col)) / F.col("_chunk_seconds")),
-        ).cast("long"),
-    ).drop("_chunk_seconds")
-
-
-def no_split(df: DataFrame) -> DataFrame:
-    """Mark every entity as ordinary (one window partition per entity)."""
-    return df.withColumn(CHUNK, F.lit(None).cast("long"))
+    walked = walk(busy, True).drop(ENTITY, CHUNK, PLACE)
+    return walk(df.join(hot, same, "left_anti"), False).unionByName(walked)
 
 
 # ------------------------------------------------------------------ carries
@@ -254,21 +156,22 @@ def carry(
 ) -> DataFrame:
     """Evaluate sequential ``specs`` per entity in ``order``.
 
-    ``df`` carries ``_chunk``. With ``chunked=False`` every ``_chunk`` is NULL
-    and the specs are plain window functions over each entity. With
-    ``chunked=True`` rows of an entity are split by ``_chunk``: the specs are
-    evaluated per chunk, each chunk is summarised, the summaries are scanned
-    per entity in chunk order, and the carried state is joined back.
-    ``order`` must be a total order of an entity's rows up to identical rows.
+    With ``chunked=False`` the specs are plain window functions over each
+    entity. With ``chunked=True`` the rows come from the hot side of
+    ``split_run``: the specs are evaluated per chunk in the order of the rows'
+    places, each chunk is summarised, the summaries are scanned per entity in
+    chunk order, and the carried state is joined back. ``order`` must be a total
+    order of an entity's rows up to identical rows.
     """
-    keys = list(keys)
-    order = list(order)
-    local = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    if chunked:
+        local = Window.partitionBy(ENTITY, CHUNK).orderBy(PLACE)
+    else:
+        local = Window.partitionBy(*keys).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
-    by_chunk = Window.partitionBy(*keys).orderBy(CHUNK)
+    by_chunk = Window.partitionBy(ENTITY).orderBy(CHUNK)
     chunks_before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.struct(*order)
+    rank = F.col(PLACE)
 
     out = df.withColumn("_first_in_chunk", F.lag(F.lit(1)).over(local).isNull())
     summary_aggs, carried, plain, stitched = [], [], {}, {}
@@ -321,27 +224,12 @@ def carry(
             out = out.withColumn(name, expr)
         return out.drop(*[c for c in temp if c in out.columns])
 
-    # The rows feed both the join and their chunk summaries: materialise them
-    # once so the stage (and every stage before it) is not computed twice.
-    out = _materialise(out.repartition(*keys, CHUNK))
-    summary = out.groupBy(*keys, CHUNK).agg(*summary_aggs).select(*keys, CHUNK, *carried)
-    joined = out.join(summary, [*keys, CHUNK], "left")
+    # The rows feed both the join and their chunk summaries: store them once
+    # so the stage (and every stage before it) is not computed twice.
+    out = out.checkpoint()
+    summary = out.groupBy(ENTITY, CHUNK).agg(*summary_aggs).select(ENTITY, CHUNK, *carried)
+    joined = out.join(summary, [ENTITY, CHUNK], "left")
     for name, expr in stitched.items():
         joined = joined.withColumn(name, expr)
     temp += [f"_c{i}" for i in range(len(specs))]
     return joined.drop(*[c for c in temp if c in joined.columns])
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the session's checkpoint folder; without one,
-    keep it on executor disk instead."""
-    from pyspark import StorageLevel
-
-    sc = df.sparkSession.sparkContext
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if sc._jsc.sc().getCheckpointDir().isDefined():
-        stored = cached.checkpoint(eager=True)  # computed once, then written
-        cached.unpersist()
-        return stored
-    cached.count()
-    return cached

@@ -5,7 +5,7 @@ the previous one. A parked vacant taxi stops producing segments after a run
 of idle pings; a segment is cut whenever the 5-minute slot, the grid cell or
 the vacancy flag changes. All of it is expressed as running values per taxi
 (previous row, running sums, last value seen), evaluated with hot taxis split
-into time chunks, so the placeholder id shared by unregistered devices does
+into chunks, so the placeholder id shared by unregistered devices does
 not end up in one task. Segment speeds come from differences of running sums
 at cut rows, so segmentation needs no grouping shuffle.
 """
@@ -39,19 +39,8 @@ IDLE_PINGS = 720
 MAX_SPEED = 250
 BUCKET_MINUTES = 5
 PARKING_MIN_S = 600
-
-SEGMENT_COLUMNS = [
-    "taxi_id",
-    "ping_id",
-    "bucket",
-    "vacant",
-    "pickups",
-    "dropoffs",
-    "lon_index",
-    "lat_index",
-    "move_dir",
-    "mean_speed",
-]
+#: Speeds are summed as decimals: exact however long a track is and however it is split.
+SPEED_SUM = "decimal(20, 10)"
 
 
 def with_cells(pings: DataFrame) -> DataFrame:
@@ -73,7 +62,7 @@ def trajectories(raw: DataFrame, policy: HotKeyPolicy | None = DEFAULT_POLICY) -
     def walk(rows, chunked):
         return carry(rows, TAXI, ORDER, [RunningSum("seq", F.lit(1).cast("long"))], chunked).select(*cols)
 
-    return split_run(parsed, TAXI, "ts", walk, policy)
+    return split_run(parsed, TAXI, ORDER, walk, policy)
 
 
 # -------------------------------------------------------------- ping flags
@@ -88,7 +77,7 @@ def flag_pings(
     idle_anchor: str = "first",
 ) -> DataFrame:
     """Flag each typed ping (``read_taxi_pings``) as live, idle and active;
-    ``rows`` carry ``_chunk`` (see ``split_run``).
+    ``rows`` and ``chunked`` come from ``split_run``.
 
     live: a previous ping exists less than ``max_gap_s`` earlier. idle: live,
     in the previous ping's cell, the previous ping vacant, speed below
@@ -141,8 +130,8 @@ def flag_pings(
 
 
 def ping_flags(pings: DataFrame, policy: HotKeyPolicy | None = DEFAULT_POLICY, **options) -> DataFrame:
-    """``flag_pings`` over all taxis, hot ones split into time chunks."""
-    return split_run(pings, TAXI, "ts", lambda rows, chunked: flag_pings(rows, chunked, **options), policy)
+    """``flag_pings`` over all taxis, hot ones split into chunks."""
+    return split_run(pings, TAXI, ORDER, lambda rows, chunked: flag_pings(rows, chunked, **options), policy)
 
 
 def idle_report(flags: DataFrame) -> DataFrame:
@@ -190,7 +179,7 @@ def segment_flags(
             "sample",
             F.when(F.col("is_first"), F.col("speed")).when(
                 F.col("active") & (F.col("speed") <= max_speed), F.col("speed")
-            ).cast("double"),
+            ).cast(SPEED_SUM),
         )
         .withColumn("gap_row", F.col("p_ts").isNotNull() & ~F.col("live"))
     )
@@ -198,7 +187,7 @@ def segment_flags(
     if flush:
         start = start | F.col("gap_row")
     specs = [
-        RunningSum("s_excl", F.coalesce(F.col("sample"), F.lit(0.0)), inclusive=False),
+        RunningSum("s_excl", F.coalesce(F.col("sample"), F.lit(0)), inclusive=False),
         RunningSum("c_excl", F.col("sample").isNotNull().cast("long"), inclusive=False),
     ]
     if flush:
@@ -214,7 +203,7 @@ def segment_flags(
 
     def mean(s_end, c_end, opened):
         n = c_end - opened["c_excl"]
-        return F.when(n > 0, (s_end - opened["s_excl"]) / n)
+        return F.when(n > 0, (s_end - opened["s_excl"]).cast("double") / n)
 
     cut_rows = f.where(F.col("cut")).select(
         "taxi_id",
@@ -248,7 +237,7 @@ def segment_flags(
         F.lit(True).alias("flushed"),
     )
     own_open = F.when(F.col("is_start"), F.struct("s_excl", "c_excl")).otherwise(F.col("open"))
-    s_incl = F.col("s_excl") + F.coalesce(F.col("sample"), F.lit(0.0))
+    s_incl = F.col("s_excl") + F.coalesce(F.col("sample"), F.lit(0))
     c_incl = F.col("c_excl") + F.col("sample").isNotNull().cast("long")
     at_end = f.where(~F.col("has_next")).select(
         "taxi_id",
@@ -275,13 +264,13 @@ def taxi_segments(
     policy: HotKeyPolicy | None = DEFAULT_POLICY,
 ) -> DataFrame:
     """Segments of every track (``flag_pings`` then ``segment_flags``), hot
-    taxis split into time chunks."""
+    taxis split into chunks."""
 
     def walk(rows, chunked):
         flags = flag_pings(rows, chunked, idle_pings=idle_pings, idle_anchor=idle_anchor)
         return segment_flags(flags, chunked, absolute_slots=absolute_slots, flush=flush)
 
-    return split_run(pings, TAXI, "ts", walk, policy)
+    return split_run(pings, TAXI, ORDER, walk, policy)
 
 
 # -------------------------------------------------------------------- grid
@@ -393,7 +382,7 @@ def shifts(pings: DataFrame, max_gap_s: int = MAX_GAP_S, policy=DEFAULT_POLICY)
             F.count_if(F.col("vacant") == 1).alias("vacant_pings"),
         ).drop("shift")
 
-    return split_run(_distinct_pings(pings), TAXI, "ts", walk, policy)
+    return split_run(_distinct_pings(pings), TAXI, ORDER, walk, policy)
 
 
 def parking_sessions(
@@ -432,7 +421,7 @@ def parking_sessions(
             F.first("lat_index").alias("lat_index"),
         )
 
-    sessions = split_run(p, TAXI, "ts", walk, policy)
+    sessions = split_run(p, TAXI, ORDER, walk, policy)
     return sessions.where(seconds_between(F.col("start_ts"), F.col("end_ts")) >= min_s).drop("session")
 
 
@@ -468,7 +457,7 @@ def hired_trips(pings: DataFrame, max_gap_s: int = MAX_GAP_S, policy=DEFAULT_POL
         F.max_by("lon_index", rank).alias("end_lon_index"),
         F.max_by("lat_index", rank).alias("end_lat_index"),
     ]
-    trips = split_run(p, TAXI, "ts", walk, policy)
+    trips = split_run(p, TAXI, ORDER, walk, policy)
     return trips.where(F.col("_ended") & (F.coalesce(F.col("_max_gap"), F.lit(0)) < max_gap_s)).select(
         "taxi_id",
         "start_ping_id",
