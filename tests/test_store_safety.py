@@ -5,7 +5,8 @@ import datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from urbanflow.plans.incremental import TripsStore
+from urbanflow.operators import taxi
+from urbanflow.plans.incremental import EntityStore, taxi_grid_store, trips_store
 from urbanflow.sources.network import read_headways
 
 TAPS = "tap_id long, card_id string, ts timestamp_ntz, station string, mode string, fare double"
@@ -20,7 +21,7 @@ def taps(spark, *rows):
 
 
 def test_merge_interrupted_before_it_is_listed_loses_nothing(spark, tmp_path, monkeypatch):
-    store = TripsStore(spark, str(tmp_path / "store"))
+    store = trips_store(spark, str(tmp_path / "store"))
     store.merge(taps(spark, (1, "a", 0, "1号线甲", 0.0), (2, "a", 9, "1号线乙", 3.0)))
     later = taps(spark, (3, "b", 1, "1号线甲", 0.0), (4, "b", 7, "1号线乙", 3.0))
 
@@ -28,14 +29,45 @@ def test_merge_interrupted_before_it_is_listed_loses_nothing(spark, tmp_path, mo
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(TripsStore, "_write_pointer", stop)
+        patch.setattr(EntityStore, "_list_merge", stop)
         with pytest.raises(RuntimeError):
             store.merge(later)
-    again = TripsStore(spark, str(tmp_path / "store"))
-    assert [r.card_id for r in again.trips().collect()] == ["a"]
+    again = trips_store(spark, str(tmp_path / "store"))
+    assert [r.card_id for r in again.rows().collect()] == ["a"]
     assert sorted(r.card_id for r in again.merge(later).collect()) == ["a", "b"]
 
 
+def test_small_batch_rewrites_only_its_parts_and_replays_count_once(spark, tmp_path):
+    store = trips_store(spark, str(tmp_path / "store"))
+    store.merge(taps(spark, *((i, f"card {i // 2}", i, "1号线甲", float(i % 2)) for i in range(200))), 0)
+    first = dict(store.listed["rows"])
+    late = taps(spark, (900, "card 3", 6, "1号线丙", 0.0))
+    for _ in range(2):
+        assert store.merge(late, 1).count() == 100
+    changed = [p for p, v in store.listed["rows"].items() if first.get(p) != v]
+    assert len(changed) == 2 and "" in changed
+    assert store.rows().where("card_id = 'card 3'").first().trip_id == 900
+    assert store.merge(late.limit(0), 2).count() == 100
+
+
+def test_cells_follow_late_pings(spark, tmp_path):
+    def pings(*rows):
+        """Made-up pings: (id, minute, vacant)."""
+        day = datetime.datetime(2026, 3, 5, 8)
+        return spark.createDataFrame(
+            [(i, "7", day + datetime.timedelta(minutes=m), v, 121.5, 31.2, 20.0, 0) for i, m, v in rows],
+            "ping_id long, taxi_id string, ts timestamp_ntz, vacant int, lon float, lat float, speed float, heading int",
+        )
+
+    everything = [(1, 0, 1), (2, 3, 1), (3, 7, 1), (4, 1447, 1), (5, 1453, 0), (6, 4, 0)]
+    store = taxi_grid_store(spark, str(tmp_path / "store"))
+    for rows in (everything[:3], everything[3:5], everything[5:]):
+        store.merge(pings(*rows))
+    expected = taxi.cell_stats(taxi.taxi_segments(pings(*everything)))
+    assert expected.count() == 2
+    assert sorted(store.totals().collect()) == sorted(expected.collect())
+
+
 def test_malformed_headway_row_fails_even_a_count(spark):
     sections = spark.createDataFrame([(1, 2)], "section_up int, section_down int")
     good = spark.createDataFrame([(1, "0500", [3, 4])], "line_no int, slot string, minutes array<int>")

@@ -1,85 +1,148 @@
-"""Keeping the trips table current as new batches of taps arrive.
-
-Pairing depends only on a card's own taps, so a batch can change only the
-trips of the cards it touches. ``TripsStore.merge`` appends the batch to the
-stored taps, re-pairs exactly the touched cards over all their taps (late
-taps included), and swaps their trips in: trips that later taps undo are
-removed, new ones inserted, changed ones replaced, keyed by trip_id. Open
-entries need no special state: they are simply stored taps that later exits
-pair with.
+"""Tables kept current as batches of a feed arrive.
+
+Trips, runs and taxi segments depend only on one entity's own rows (a card, a
+vehicle, a taxi), so a batch can change only the entities in it.
+``EntityStore.merge`` appends the batch to the stored feed and derives anew
+the parts of the table whose entities the batch touches, over all their rows,
+late ones included. Open entries, departures and segments need no special
+state: they are stored rows that later ones follow.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.operators import metro as m
+from urbanflow.operators import bus, metro, taxi
+
+MERGES = "number long, batch long, version string, kind string, part string"
+PART = "_part"
+#: Listed with every merge, so that a table without rows still has its columns.
+NO_PART = ""
 
-MERGES = "number long, version string, batch long"
-TRIP_COLUMNS = ["trip_id", "card_id", "enter_ts", "exit_ts", "origin", "destination"]
 
+class EntityStore:
+    """A feed's rows and what ``derive`` makes of them, under ``root``.
 
-class TripsStore:
-    """Stored taps and trips under ``root``; each merge writes new versions
-    and then lists them in ``merges``, so a failed merge leaves the
-    previous tables intact."""
+    Entities, named by ``keys``, are dealt by hash into ``parts`` parts, a
+    number that stays the same for a store's life. A merge writes new files
+    only, for the parts that it touches, and then lists them in ``merges`` by
+    one appended file; a merge that stops before has no effect. With
+    ``summarise``, a table of totals per ``bucket`` is kept as well: the days in
+    which any derived row changed are summed up again.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.version, self.last_batch = self._read_pointer()
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: list[str],
+        derive: Callable[[DataFrame], DataFrame],
+        summarise: Callable[[DataFrame], DataFrame] | None = None,
+        parts: int = 64,
+    ):
+        self.spark, self.root, self.keys, self.parts = spark, root.rstrip("/"), keys, parts
+        self.derive, self.summarise = derive, summarise
+        self.number, self.last_batch = 0, -1
+        self.listed: dict[str, dict[str, str]] = {"feed": {}, "rows": {}, "totals": {}}
+        self._read_merges()
 
-    def _read_pointer(self):
-        """The newest finished merge. Only a store that was never written is
-        empty; any other trouble with reading is an error."""
+    def _read_merges(self) -> None:
+        """The newest version of each part. Only a store that was never written
+        is empty; any other trouble with reading is an error."""
         try:
             merges = self.spark.read.schema(MERGES).parquet(f"{self.root}/merges")
-            row = merges.orderBy(F.desc("number")).first()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            row = None
-        self.number = row["number"] if row else 0
-        return (row["version"], row["batch"]) if row else (None, -1)
-
-    def _write_pointer(self, version: str, batch: int) -> None:
-        """Appends, so that a stop at any moment leaves the earlier entries."""
-        self.number += 1
-        self.spark.createDataFrame([(self.number, version, batch)], MERGES).write.mode("append").parquet(
-            f"{self.root}/merges"
+            return
+        newest = merges.groupBy("kind", "part").agg(
+            F.max_by("version", "number").alias("version"), F.max("number").alias("number"), F.max("batch").alias("batch")
         )
+        for row in newest.collect():
+            self.listed[row.kind][row.part] = row.version
+            self.number, self.last_batch = max(self.number, row.number), max(self.last_batch, row.batch)
+
+    def _list_merge(self, batch: int, version: str, written: dict[str, Iterable[str]]) -> None:
+        entries = [(self.number + 1, batch, version, kind, part) for kind, parts in written.items() for part in parts]
+        self.spark.createDataFrame(entries, MERGES).coalesce(1).write.mode("append").parquet(f"{self.root}/merges")
+        self.number, self.last_batch = self.number + 1, batch
+        for kind, parts in written.items():
+            self.listed[kind] |= dict.fromkeys(parts, version)
 
-    def _paths(self, version):
-        return f"{self.root}/taps/{version}", f"{self.root}/trips/{version}"
+    def _write(self, rows: DataFrame, part: Column, kind: str, version: str) -> DataFrame:
+        path = f"{self.root}/{kind}/{version}"
+        rows.withColumn(PART, part).hint("rebalance", PART).sortWithinPartitions(PART).write.parquet(path)
+        return self.spark.read.parquet(path)
 
-    def taps(self) -> DataFrame | None:
-        return None if self.version is None else self.spark.read.parquet(self._paths(self.version)[0])
+    def _read(self, kind: str, versions: dict[str, str]) -> DataFrame | None:
+        """Rows of the parts in ``versions``, each from its own version."""
+        parts = defaultdict(list)
+        for part, version in versions.items():
+            parts[version].append(part)
+        tables = [self.spark.read.parquet(f"{self.root}/{kind}/{v}").where(F.col(PART).isin(p)) for v, p in parts.items()]
+        return reduce(DataFrame.unionByName, tables) if tables else None
 
-    def trips(self) -> DataFrame | None:
-        return None if self.version is None else self.spark.read.parquet(self._paths(self.version)[1])
+    def rows(self) -> DataFrame | None:
+        """The derived table; None before the first merge."""
+        rows = self._read("rows", self.listed["rows"])
+        return rows and rows.drop(PART)
+
+    def totals(self) -> DataFrame | None:
+        """The table of totals; None before the first merge."""
+        totals = self._read("totals", self.listed["totals"])
+        return totals and totals.drop(PART)
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Merge a batch of typed taps (``read_card_taps``); return the trips.
-        A ``batch_id`` at or below the last merged one is skipped, so a
-        replayed micro-batch is never counted twice."""
+        """Merge a batch of typed rows; return the derived table. A
+        ``batch_id`` at or below the last merged one is skipped, so a replayed
+        micro-batch is never counted twice."""
         if batch_id is not None and batch_id <= self.last_batch:
-            return self.trips()
-        new_version = uuid.uuid4().hex[:12]
-        taps_path, trips_path = self._paths(new_version)
-        old_taps, old_trips = self.taps(), self.trips()
-        all_taps = batch if old_taps is None else old_taps.unionByName(batch)
-        all_taps.write.mode("overwrite").parquet(taps_path)
-        all_taps = self.spark.read.parquet(taps_path)
-        touched = batch.select("card_id").distinct()
-        repaired = m.pair_trips(all_taps.join(touched, "card_id", "left_semi"))
-        kept = None if old_trips is None else old_trips.join(touched, "card_id", "left_anti")
-        trips = repaired if kept is None else kept.unionByName(repaired)
-        trips.select(*TRIP_COLUMNS).write.mode("overwrite").parquet(trips_path)
-        self.version = new_version
-        self.last_batch = batch_id if batch_id is not None else self.last_batch + 1
-        self._write_pointer(self.version, self.last_batch)
-        return self.trips()
+            return self.rows()
+        version = f"{self.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("string")
+        arrived = self._write(batch, part, "feed", version)
+        touched = [r[0] for r in arrived.select(PART).distinct().collect()]
+        feed = self.spark.read.parquet(*(f"{self.root}/feed/{v}" for v in [*self.listed["feed"], version]))
+        derived = self._write(self.derive(feed.where(F.col(PART).isin(touched)).drop(PART)), part, "rows", version)
+        written = {"feed": [version], "rows": [*touched, NO_PART]}
+        if self.summarise:
+            day = F.to_date("bucket").cast("string")
+            replaced = {p: v for p, v in self.listed["rows"].items() if p in touched}
+            days = self._changed(self._read("rows", replaced), derived, day)
+            current = self._read("rows", self.listed["rows"] | dict.fromkeys(written["rows"], version))
+            self._write(self.summarise(current.where(day.isin(days)).drop(PART)), day, "totals", version)
+            written["totals"] = [*days, NO_PART]
+        self._list_merge(self.last_batch + 1 if batch_id is None else batch_id, version, written)
+        return self.rows()
+
+    @staticmethod
+    def _changed(before: DataFrame | None, after: DataFrame, day: Column) -> list[str]:
+        """Days with a row that only one of the tables has, or has more often."""
+        signed = after.withColumn("_n", F.lit(1))
+        if before is not None:
+            signed = signed.unionByName(before.withColumn("_n", F.lit(-1)))
+        differing = signed.groupBy(*after.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+        return [r[0] for r in differing.select(day).distinct().collect()]
+
+
+def trips_store(spark: SparkSession, root: str) -> EntityStore:
+    """Metro trips from typed taps (``read_card_taps``)."""
+    return EntityStore(spark, root, ["card_id"], metro.pair_trips)
+
+
+def bus_runs_store(spark: SparkSession, root: str) -> EntityStore:
+    """Bus runs from typed events with stop numbers (``attach_stop_seq``)."""
+    return EntityStore(spark, root, bus.VEHICLE, bus.bus_run_times)
+
+
+def taxi_grid_store(spark: SparkSession, root: str) -> EntityStore:
+    """Taxi segments, and cell statistics as totals, from typed pings
+    (``read_taxi_pings``)."""
+    return EntityStore(spark, root, taxi.TAXI, taxi.taxi_segments, taxi.cell_stats)
