@@ -211,6 +211,69 @@ def test_licenses(spark, no_docs):
     assert find_licenses(no_docs).count() == 0
 
 
+NOTICES = {
+    "GPL-3.0-or-later": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+""",
+    "Apache-2.0": """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+
+   Unless required by applicable law or agreed to in writing, software
+   distributed under the License is distributed on an "AS IS" BASIS.
+""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of
+this software and associated documentation files (the "Software"), to deal in the
+Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+and to permit persons to whom the Software is furnished to do so, subject to the
+following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+""",
+    "GPL-3.0-only": "This work is licensed under the\nGNU General Public License, version 3.\n",
+    "CC-BY-4.0": "This work is licensed under a\nCreative Commons Attribution 4.0 International License.\n",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License.\n",
+    "proprietary": "Copyright (c) 2020 Nobody\nAll rights reserved.\n",
+}
+NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_wrapped_notices(spark):
+    """Whole notices as their licences word them, plain and in a comment, below a made-up title."""
+    plain = {name: "A program\n\n" + text for name, text in NOTICES.items()}
+    comments = {name: "".join(f" * {line}\n" for line in text.split("\n")) for name, text in plain.items()}
+    rows = [(f"{name} {i}", text) for i, texts in enumerate((plain, comments)) for name, text in texts.items()]
+    found = {r.doc_id: r for r in find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert {k: (r.licenses, r.unmatched) for k, r in found.items()} == {k: ([k.split()[0]], []) for k, _ in rows}
+    assert found["GPL-3.0-or-later 0"].sentences == ["GplFree", "GplWarranty"]
+    assert found["Apache-2.0 0"].sentences == ["ApacheGrant", "ApacheComply", "ApacheCopy"]
+
+
 def test_benchmark_passages(spark, docs, no_docs):
     rng = random.Random(9)
     items = [words(rng, 40) for _ in range(5)]

@@ -85,6 +85,9 @@ RULES = [
 #: One of these is in every known sentence.
 STEMS = ("licen", "permi", "copyright", "redistrib", "warrant", "rights")
 
+#: Stands between the clauses of a sentence.
+CLAUSE_END = "\x1e"
+
 
 def has_stem(text: Column) -> Column:
     return reduce(or_, (F.contains(F.lower(text), F.lit(stem)) for stem in STEMS))
@@ -93,15 +96,28 @@ def has_stem(text: Column) -> Column:
 def sentence_identifiers(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in their order.
 
-    A sentence ends at ``. ! ? : ;`` before white space, at a line end that an
-    empty line or a capital follows, and at the end of the text.
+    A sentence ends at ``. ! ?`` before white space and at the end of the text. It has
+    clauses, which end at ``: ;`` before white space, at an empty line and
+    at a line end that a capital follows. A known sentence is one clause or
+    several in a row, as notices are wrapped at any width and also hold colons.
+    Comment signs at the start of a line don't count.
     """
-    ends = F.split(F.coalesce(text, F.lit("")), r"[.!?:;]++(?=\s|$)|\n[^\S\n]*+(?:\n\s*+|(?=\p{Lu}))")
-    known = F.create_map(*(F.lit(x) for x in chain.from_iterable((s, k) for k, v in SENTENCES.items() for s in v)))
-    shortest = min(len(s) for v in SENTENCES.values() for s in v)
-    possible = F.filter(ends, lambda s: (F.char_length(s) >= shortest) & has_stem(s))
-    normal = F.transform(possible, lambda s: F.trim(F.lower(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " "))))
-    return F.array_compact(F.transform(normal, lambda s: known[s]))
+    variants = sorted(((s, k) for k, v in SENTENCES.items() for s in v), key=lambda x: -len(x[0]))
+    known = F.create_map(*(F.lit(x) for x in chain.from_iterable(variants)))
+    possible = F.filter(
+        F.split(F.coalesce(text, F.lit("")), r"[.!?]++(?=\s|$)"),
+        lambda s: (F.char_length(s) >= len(variants[-1][0])) & has_stem(s),
+    )
+    gap = f"[ {CLAUSE_END}]+"
+    sought = "|".join(s.replace(" ", gap) for s, _ in variants)
+
+    def identifiers(sentence: Column) -> Column:
+        clauses = F.regexp_replace(sentence, r"[:;]++(?=\s|$)|\n[^\p{L}\p{N}\n]*+(?:\n|(?=\p{Lu}))", CLAUSE_END)
+        normal = F.lower(F.regexp_replace(clauses, rf"[^\p{{L}}\p{{N}}{CLAUSE_END}]+", " "))
+        found = F.regexp_extract_all(normal, F.lit(f"(?:^|{CLAUSE_END}) ?({sought})(?= ?(?:{CLAUSE_END}|$))"), F.lit(1))
+        return F.transform(found, lambda s: known[F.regexp_replace(s, gap, " ")])
+
+    return F.flatten(F.transform(possible, identifiers))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
