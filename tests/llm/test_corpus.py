@@ -288,6 +288,20 @@ def test_benchmark_passages(spark, docs, no_docs):
     assert find_benchmark_passages(leaky, bench.limit(0)).count() == 0
 
 
+def test_short_quotes_of_benchmark_items(spark):
+    """Quotes of any passage length, from every place of an item, between made-up words."""
+    rng = random.Random(10)
+    plain = lambda n: words(rng, n).replace("é", "f").replace("ß", "g")
+    items = [plain(60), plain(50)]
+    quotes = [(n, at) for n in (60, *range(80, 119)) for at in range(len(items[0]) - n + 1)]
+    before, after = plain(30), plain(30)
+    rows = [(i, before + items[0][at : at + n] + after) for i, (n, at) in enumerate(quotes)]
+    leaky, bench = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {r.doc_id: r for r in find_benchmark_passages(leaky, bench).collect()}
+    assert sorted(found) == [i for i, (n, _) in enumerate(quotes) if n >= 80]
+    assert all(r.item_id == 0 and abs(r.first_byte - len(before)) < 24 for r in found.values())
+
+
 def test_toxicity_on_held_out_rows(spark, no_docs):
     """The marking words are made up for the test."""
     rng = random.Random(5)

@@ -1,10 +1,10 @@
 """Finds benchmark passages in documents, with a few edits allowed.
 
-Benchmark texts are cut into overlapping passages. By the q-gram lemma, a copy
+A passage may start at any byte of a benchmark text. By the q-gram lemma, a copy
 of a passage with at most so many edits still shares a number of its
 q-character strings, and these lie on neighbouring diagonals (place in the
-document less place in the passage). Regions with enough of them in a band of
-diagonals are verified by a banded alignment.
+document less place in the benchmark text). Passages with enough of them in a
+band of diagonals are verified by a banded alignment.
 """
 
 from __future__ import annotations
@@ -21,11 +21,16 @@ from urbanflow.llm.slices import slices
 
 Q = 10
 PASSAGE = 80
+#: Passages of an item are counted by so many bytes of their start.
+STEP = 40
 #: One edit for so many characters of a passage.
 CHARS_PER_EDIT = 16
 #: Bytes of benchmark text that are searched for at once; more are searched for block by block.
 BLOCK_BYTES = 2_000_000
 SEEN_BITS = 24
+PLACE_BITS = 31
+#: Passages that are aligned at once.
+ALIGNED = 50_000
 BETWEEN = np.zeros(1, np.uint8)  # between the texts of a slice
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,44 +57,36 @@ def qgrams(data: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Passages:
-    """Benchmark passages, and where each of their q-grams stands."""
+    """Benchmark items one after the other, and where each of their q-grams stands."""
 
     items: list
-    item: np.ndarray  # of each passage
-    data: np.ndarray  # passages, one a row, filled up with zeros
-    size: np.ndarray
+    data: np.ndarray
+    begin: np.ndarray  # of each item in data
+    size: np.ndarray  # of each item's passages
+    last: np.ndarray  # place in data where each item's last passage starts
     edits: np.ndarray
     grams: np.ndarray  # ascending
-    passage: np.ndarray  # of each q-gram
-    place: np.ndarray
+    place: np.ndarray  # of each q-gram in data
     seen: np.ndarray  # whether any q-gram has these first bits
 
     @classmethod
     def of(cls, items: list, texts: list[str]) -> Passages:
-        item, rows = [], []
-        for i, text in enumerate(texts):
-            data = folded(text)
-            last = max(0, len(data) - PASSAGE)
-            for start in sorted({*range(0, last + 1, PASSAGE // 2), last}):
-                if len(data) > Q:
-                    item.append(i)
-                    rows.append(data[start : start + PASSAGE])
-        table = np.zeros((len(rows), PASSAGE), np.uint8)
-        for row, data in zip(table, rows):
-            row[: len(data)] = data
-        size = np.array([len(r) for r in rows], np.int64)
-        grams = [qgrams(r) for r in rows]
-        passage = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
-        place = np.concatenate([np.arange(len(g)) for g in grams] or [np.empty(0, np.int64)])
-        grams = np.concatenate(grams or [np.empty(0, np.uint64)])
-        order = np.argsort(grams, kind="stable")
+        every = [(i, t) for i, t in zip(items, map(folded, texts)) if len(t) > Q]
+        length = np.array([len(t) for _, t in every], np.int64)
+        begin, size = np.cumsum(length) - length, np.minimum(length, PASSAGE)
+        data = np.concatenate([t for _, t in every] or [np.empty(0, np.uint8)])
+        grams = qgrams(data)
+        place = np.flatnonzero(np.repeat(begin + length, length)[: len(grams)] - np.arange(len(grams)) >= Q)
+        place = place[np.argsort(grams[place], kind="stable")]
         seen = np.zeros(1 << SEEN_BITS, bool)
-        seen[grams >> np.uint64(64 - SEEN_BITS)] = True
-        return cls(items, np.array(item, np.int64), table, size, size // CHARS_PER_EDIT, grams[order], passage[order], place[order], seen)
-
-    def find(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Passages that ``data`` holds, and about where each of them starts."""
-        none = np.empty(0, np.int64), np.empty(0, np.int64)
+        seen[grams[place] >> np.uint64(64 - SEEN_BITS)] = True
+        return cls([i for i, _ in every], data, begin, size, begin + length - size, size // CHARS_PER_EDIT, grams[place], place, seen)
+
+    def find(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passages that ``data`` holds: the item, the step of the passage's
+        start in it, and about where the passage starts in ``data``. At least one
+        passage is returned for each step and band of diagonals that has any."""
+        none = (np.empty(0, np.int64),) * 3
         grams = qgrams(data)
         at = np.flatnonzero(self.seen[grams >> np.uint64(64 - SEEN_BITS)])
         low = np.searchsorted(self.grams, grams[at], "left")
@@ -97,33 +94,66 @@ class Passages:
         if not uses.sum():
             return none
         hit = np.repeat(low - np.cumsum(uses) + uses, uses) + np.arange(uses.sum())
-        passage, diagonal = self.passage[hit], np.repeat(at, uses) - self.place[hit]
+        place = self.place[hit]
+        item = np.searchsorted(self.begin, place, "right") - 1
+        shift = len(self.data) + PASSAGE  # keeps bands positive
+        diagonal = np.repeat(at, uses) - place + shift
         # two overlapping bands hold each diagonal; any copy's diagonals lie in one of them together
-        width = self.edits[passage] + 1
-        band = np.concatenate([diagonal // width, diagonal // width - 1])
-        key = np.concatenate([passage, passage]) << 40 | band + PASSAGE
-        key, shared = np.unique(key, return_counts=True)
-        passage, band = key >> 40, (key & (1 << 40) - 1) - PASSAGE
-        edits = self.edits[passage]
-        near = shared >= self.size[passage] + 1 - Q - edits * Q
-        passage, start = passage[near], (band * (edits + 1))[near]
+        band = diagonal // (self.edits[item] + 1)
+        key = np.sort(np.concatenate([band, band - 1]) << PLACE_BITS | np.concatenate([place, place]))
+        passage, shared = self.likely(key)
         if not len(passage):
             return none
-        found = self.aligned(data, passage, start)
-        return passage[found], np.maximum(start[found], 0)
-
-    def aligned(self, data: np.ndarray, passage: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Whether each passage lies in ``data`` within its edits, on the
-        diagonals of the band from ``start`` on. Costs are kept by diagonal."""
-        edits = self.edits[passage]
+        band, place = passage >> PLACE_BITS, passage & (1 << PLACE_BITS) - 1
+        item = np.searchsorted(self.begin, place, "right") - 1
+        start = band * (self.edits[item] + 1) - shift + place
+        step = -(-(place - self.begin[item]) // STEP)
+        # the likeliest passage of each step comes first; the others are aligned only if it isn't there
+        order = np.lexsort((place, -shared, step, item, band))
+        item, step, place, start, band = (x[order] for x in (item, step, place, start, band))
+        new = np.concatenate([[True], (np.diff(band) != 0) | (np.diff(item) != 0) | (np.diff(step) != 0)])
+        found = np.zeros(len(order), bool)
+        firsts = np.flatnonzero(new)
+        found[firsts] = self.aligned(data, item[firsts], place[firsts], start[firsts])
+        others = np.flatnonzero(~new & ~found[firsts][np.cumsum(new) - 1])
+        found[others] = self.aligned(data, item[others], place[others], start[others])
+        return item[found], step[found], np.maximum(start[found], 0)
+
+    def likely(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages, as band and place of their start, that share enough q-grams
+        with a band of diagonals, and how many. ``key`` has band and place of all shared q-grams, ascending."""
+        item = np.searchsorted(self.begin, key & (1 << PLACE_BITS) - 1, "right") - 1
+        reach = self.size[item] - Q  # from a passage's first q-gram to its last
+        least = np.maximum(reach + 1 - self.edits[item] * Q, 1)
+        end = np.minimum(np.arange(len(key)) + least - 1, len(key) - 1)
+        # so many q-grams from here on lie within one passage
+        near = (np.arange(len(key)) + least <= len(key)) & (key[end] - key <= reach) & (item[end] == item)
+        own, end, item, reach = key[near], key[end[near]], item[near], reach[near]
+        base = own >> PLACE_BITS << PLACE_BITS
+        stop = np.minimum(own, base + self.last[item]) + 1
+        # stops ascend, so that each passage is left to the first q-gram that leads to it
+        first = np.maximum(np.maximum(end - reach, base + self.begin[item]), np.concatenate([[0], stop])[:-1])
+        count = np.maximum(stop - first, 0)
+        passage = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return passage, np.searchsorted(key, passage + np.repeat(reach, count), "right") - np.searchsorted(key, passage)
+
+    def aligned(self, data: np.ndarray, item: np.ndarray, place: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Whether each item's passage at ``place`` lies in ``data`` within its edits, on
+        the diagonals of the band from ``start`` on. Costs are kept by diagonal."""
+        if len(item) > ALIGNED:
+            parts = [slice(i, i + ALIGNED) for i in range(0, len(item), ALIGNED)]
+            return np.concatenate([self.aligned(data, item[p], place[p], start[p]) for p in parts])
+        if not len(item):
+            return np.empty(0, bool)
+        edits = self.edits[item]
         most = int(edits.max())
         columns = 4 * most + 3  # the band, and as many diagonals on both sides as edits may lead to
         first = start - most
         padded = np.concatenate([np.zeros(columns, np.uint8), data, np.zeros(PASSAGE + 2 * columns, np.uint8)])
-        cost = np.zeros((columns, len(passage)), np.int64)
-        for i in range(int(self.size[passage].max())):
-            letter = self.data[passage, i]
-            going = i < self.size[passage]
+        cost = np.zeros((columns, len(item)), np.int64)
+        for i in range(int(self.size[item].max())):
+            letter = self.data[np.minimum(place + i, len(self.data) - 1)]
+            going = i < self.size[item]
             new = np.empty_like(cost)
             for j in range(columns):
                 best = cost[j] + (padded[np.clip(first + i + j + columns, 0, len(padded) - 1)] != letter)
@@ -138,10 +168,11 @@ class Passages:
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item of which it holds a passage:
-    ``doc_id``, ``item_id``, ``n_passages`` (different ones) and ``first_byte``
-    (about where the first of them starts in the text's UTF-8 bytes).
+    ``doc_id``, ``item_id``, ``n_passages`` (those that start within the same
+    ``STEP`` bytes of the item count once) and ``first_byte`` (about where the
+    first of them starts in the text's UTF-8 bytes).
 
-    A passage is ``PASSAGE`` bytes of an item or all of a shorter one; a copy may
+    A passage is any ``PASSAGE`` bytes of an item or all of a shorter one; a copy may
     differ by an edit for every ``CHARS_PER_EDIT`` bytes. Case of A-Z and the kind
     of white space don't count. Items of ``Q`` bytes or fewer are too short
     to tell anything and never found. Null and empty texts hold nothing. Rows
@@ -164,16 +195,16 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for frame in slices(frames):
                 texts = [folded(t) for t in frame.text]
                 ends = np.cumsum([len(t) + 1 for t in texts])
-                which, start = passages.find(np.concatenate([x for t in texts for x in (t, BETWEEN)]))
-                row = np.searchsorted(ends, start + passages.size[which] // 2, "right")
+                item, step, start = passages.find(np.concatenate([x for t in texts for x in (t, BETWEEN)]))
+                row = np.searchsorted(ends, start + passages.size[item] // 2, "right")
                 start = np.maximum(start - (ends[row] - [len(texts[r]) + 1 for r in row]), 0)
-                found = pd.DataFrame({"row": row, "item": passages.item[which], "which": which, "start": start})
-                found = found.groupby(["row", "item"], as_index=False).agg({"which": "nunique", "start": "min"})
+                found = pd.DataFrame({"row": row, "item": item, "step": step, "start": start})
+                found = found.groupby(["row", "item"], as_index=False).agg({"step": "nunique", "start": "min"})
                 yield pd.DataFrame(
                     {
                         "doc_id": frame.doc_id.to_numpy()[found.row],
                         "item_id": [passages.items[i] for i in found["item"]],
-                        "n_passages": found.which,
+                        "n_passages": found.step,
                         "first_byte": found.start,
                     }
                 )
