@@ -8,13 +8,14 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from urbanflow.llm import suffix_dedup
 from urbanflow.llm.decontamination import drop_contaminated, find_benchmark_passages
 from urbanflow.llm.encoding import WordEncoder, load_tokenizer, pack
 from urbanflow.llm.licenses import find_licenses
 from urbanflow.llm.ngram_join import drop_near_duplicates, linked_documents, local_links, similar
 from urbanflow.llm.packing import balance, pack_documents
 from urbanflow.llm.spot_signatures import fingerprint_edits
-from urbanflow.llm.suffix_dedup import BlindTrie, remove_repeats, removal_report
+from urbanflow.llm.suffix_dedup import BlindTrie, dealt_segments, remove_repeats, removal_report, unpacked_segments
 from urbanflow.llm.token_counts import count_tokens
 from urbanflow.llm.token_files import decode_blocks, encode_blocks, read_token_files, write_token_files
 from urbanflow.llm.toxicity import drop_toxic, score_toxicity
@@ -161,7 +162,7 @@ def _components(n, pairs):
     return [least.setdefault(g, i) for i, g in enumerate(group)]
 
 
-def test_removed_passages(docs, no_docs):
+def assert_repeats_removed(docs):
     seen, found = set(), {r.doc_id: r for r in removal_report(docs).collect()}
     for doc, text in sorted(plain(docs).items()):
         data = text.encode()
@@ -174,11 +175,43 @@ def test_removed_passages(docs, no_docs):
         kept = bytes(b for b, g in zip(data, gone) if not g)
         spans = (b"\0" + bytes(gone)).count(b"\0\1")
         assert found[doc][1:] == (len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest())
+
+
+def test_removed_passages(docs, no_docs):
+    assert_repeats_removed(docs)
     cut = remove_repeats(docs)
     assert cut.columns == docs.columns and cut.count() == docs.count()
     assert removal_report(no_docs).count() == 0
 
 
+def most_in_a_bucket(docs):
+    size = lambda r: sum(x.nbytes for x in unpacked_segments([r.segments]))
+    sizes = {}
+    for r in dealt_segments(docs).where("segments is not null").collect():
+        sizes[r.bucket] = sizes.get(r.bucket, 0) + size(r)
+    return max(sizes.values())
+
+
+def test_frequent_strings_do_not_fill_a_bucket(spark, monkeypatch):
+    """Made-up texts in which one phrase stands in every passage."""
+    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 40_000)
+    rng = random.Random(11)
+    texts = ["".join("a frequent phrase of all " + "".join(rng.choices("abcdefgh", k=12)) for _ in range(40)) for _ in range(300)]
+    texts += [texts[3][100:400] + t[:200] for t in texts[:20]]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(4)
+    assert most_in_a_bucket(docs) < 4 * 40_000
+    assert_repeats_removed(docs)
+
+
+def test_runs_of_equal_characters_stay_small(spark):
+    """Made-up rules, padding and repeated lines."""
+    runs = ["x" * 70, "a" + "x" * 50 + "b", "x" * 400, "-=" * 90, "begin " + "-=" * 200 + " end", "=-" * 40, "abc" * 60 + "x" * 99, "a line of some length, which comes again and again\n" * 9]
+    docs = spark.createDataFrame([*enumerate([*runs, *runs[::-1]])], "doc_id long, text string").repartition(3)
+    assert_repeats_removed(docs)
+    long = spark.createDataFrame([(1, "x" * 3_000_000), (2, runs[-1] * 4000)], "doc_id long, text string")
+    assert most_in_a_bucket(long) < 2_000_000
+
+
 def test_blind_trie_finds_equal_strings():
     rng, trie, seen = random.Random(4), BlindTrie(), set()
     for _ in range(3000):

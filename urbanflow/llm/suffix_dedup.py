@@ -4,7 +4,8 @@ A passage is any string of ``LENGTH`` bytes; equal ones are neighbours in a
 suffix array. To sort suffixes in many tasks, each passage goes to the bucket
 of its anchor, the 8-byte string of least hash inside it. Equal passages have
 equal anchors, and neighbouring passages mostly share theirs, so that they
-travel as one segment of text. Within a bucket suffixes are sorted deep-shallow:
+travel as one segment of text. Passages of an anchor that would fill a bucket
+alone are dealt out by a hash of the whole passage. Within a bucket suffixes are sorted deep-shallow:
 multikey quicksort by eight bytes at a time to a shallow depth, then
 blind tries for groups that still agree.
 """
@@ -12,6 +13,7 @@ blind tries for groups that still agree.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,8 @@ SHALLOW = 24
 #: Bytes of segments in a bucket, about; segments take some 3.5 bytes for each byte of text.
 BUCKET_BYTES = 12_000_000
 SEGMENTS_PER_TEXT = 3.5
+#: Bytes of text in which anchors that fill a bucket are looked for.
+SAMPLE_BYTES = 32_000_000
 #: Longer texts are cut into overlapping parts.
 PART_BYTES = 4_000_000
 PLACE_BITS = 24
@@ -74,14 +78,49 @@ def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first[inside[first]], count[inside[first]], least[first[inside[first]]] >> np.uint64(PLACE_BITS)
 
 
-def first_copies(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For segments of equal ``key``: which belong to the smallest document, and one of these for each key."""
+def first_copies(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For each segment, the first one of equal ``key`` in the smallest document."""
     order = np.lexsort((doc, key))
     group = np.concatenate([[True], key[order][1:] != key[order][:-1]]) if len(order) else np.empty(0, bool)
-    leader = order[group]
-    least = np.empty(len(doc), doc.dtype)
-    least[order] = np.repeat(doc[leader], np.diff(np.flatnonzero(group), append=len(order)))
-    return doc == least, leader
+    firsts = np.flatnonzero(group)
+    out = np.empty(len(order), np.int64)
+    out[order] = np.repeat(order[firsts], np.diff(firsts, append=len(order)))
+    return out
+
+
+@dataclass
+class Segments:
+    """Segments of some texts. One that follows itself, as in a line of dashes, is kept once with its number of times."""
+
+    doc: np.ndarray
+    begin: np.ndarray  # in the document
+    start: np.ndarray  # in the texts' data
+    count: np.ndarray  # of passages
+    times: np.ndarray
+    anchor: np.ndarray
+    leader: np.ndarray  # the first equal one in the smallest document
+
+    @classmethod
+    def of(cls, parts: list, data: np.ndarray, heavy: np.ndarray) -> Segments:
+        """``parts`` are documents, places in them and texts, which ``data``
+        holds one after the other. Passages of ``heavy`` anchors become segments of their own."""
+        ends = np.cumsum([len(p) for _, _, p in parts])
+        start, count, anchor = segments(data, ends)
+        apart = np.isin(anchor, heavy)
+        if apart.any():
+            n = np.where(apart, count, 1)
+            start = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+            apart, count, anchor = np.repeat(apart, n), np.repeat(np.where(apart, 1, count), n), np.repeat(anchor, n)
+            anchor[apart] = segment_hashes(data, start[apart], start[apart] + LENGTH)
+        key = segment_hashes(data, start, start + count + LENGTH - 1)
+        new = np.ones(len(start), bool)
+        new[1:] = (key[1:] != key[:-1]) | (start[1:] != start[:-1] + count[:-1])
+        times = np.diff(np.flatnonzero(new), append=len(start))
+        start, count, anchor, key = start[new], count[new], anchor[new], key[new]
+        part = np.searchsorted(ends, start, "right")
+        doc = np.array([d for d, _, _ in parts], np.int64)[part]
+        shift = np.array([at for _, at, _ in parts], np.int64) - ends + np.diff(ends, prepend=0)
+        return cls(doc, start + shift[part], start, count, times, anchor, first_copies(key, doc))
 
 
 def gathered(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -158,12 +197,16 @@ def repeated(data: np.ndarray, start: np.ndarray, doc: np.ndarray) -> np.ndarray
 
 
 def joined(doc: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> list[np.ndarray]:
-    """The ranges in order, with those that overlap their forerunner or meet it
-    joined to it. Of ranges in one document a later one must end later."""
+    """The ranges in order, with those that overlap a forerunner or meet it joined to it."""
+    if not len(doc):
+        return [doc, begin, stop]
     order = np.lexsort((begin, doc))
     doc, begin, stop = doc[order], begin[order], stop[order]
-    new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (begin[1:] > stop[:-1])])[: len(doc)]
-    return [doc[new], begin[new], stop[np.append(new[1:], True)[: len(doc)]]]
+    other = np.concatenate([[True], doc[1:] != doc[:-1]])
+    above = np.cumsum(other) * (stop.max() + 1)
+    stop = np.maximum.accumulate(stop + above) - above  # the furthest so far in the document
+    new = other | np.concatenate([[True], begin[1:] > stop[:-1]])
+    return [doc[new], begin[new], stop[np.append(new[1:], True)]]
 
 
 def packed(*columns: np.ndarray) -> bytes:
@@ -177,81 +220,116 @@ def unpacked(blob: bytes, *kinds: str) -> list[np.ndarray]:
     return [np.frombuffer(data[a:b], kind) for kind, a, b in zip(kinds, [8 * len(kinds), *ends], ends)]
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Byte ranges (``doc_id``, ``begin``, ``stop``) that cover exactly the
-    bytes of passages which an earlier document has too. Ranges may overlap.
+def parted(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[list, np.ndarray]]:
+    """Texts in parts (document, place in it, bytes), about ``PART_BYTES`` at a time, and these bytes in one."""
+    for frame in slices(frames):
+        parts = [
+            (doc, at, part)
+            for doc, text in zip(frame.doc_id, (np.frombuffer(t.encode(), np.uint8) for t in frame.text))
+            for at in range(0, max(1, len(text) - LENGTH + 1), PART_BYTES)
+            for part in [text[at : at + PART_BYTES + LENGTH - 1]]
+        ]
+        while parts:
+            sizes = np.cumsum([len(p) for _, _, p in parts])
+            some = max(1, int(np.searchsorted(sizes, PART_BYTES, "right")))
+            yield parts[:some], np.concatenate([p for _, _, p in parts[:some]])
+            parts = parts[some:]
+
+
+def heavy_anchors(rows: DataFrame, total: int) -> tuple[np.ndarray, int]:
+    """Anchors whose segments would fill a bucket alone, judged by a sample of
+    the texts, and about how many bytes their passages take one by one. Which
+    anchors are found only changes how evenly passages are dealt out."""
+    share = min(1.0, SAMPLE_BYTES / total)
+
+    def weigh(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for parts, data in parted(frames):
+            found = Segments.of(parts, data, np.empty(0, np.uint64))
+            own = np.flatnonzero(found.leader == np.arange(len(found.doc)))
+            anchor, place = np.unique(found.anchor[own], return_inverse=True)
+            passages = np.bincount(place, found.count[own], len(anchor)).astype(np.int64)
+            weight = passages + np.bincount(place, minlength=len(anchor)) * (LENGTH - 1)
+            yield pd.DataFrame({"anchor": anchor.astype(np.int64), "bytes": weight, "passages": passages})
+
+    weights = rows.sample(share, seed=1) if share < 1 else rows
+    weights = weights.mapInPandas(weigh, "anchor long, bytes long, passages long").groupBy("anchor")
+    weights = weights.agg(F.sum("bytes").alias("bytes"), F.sum("passages").alias("passages"))
+    heavy = weights.where(F.col("bytes") > BUCKET_BYTES * share).collect()
+    return np.array([r.anchor for r in heavy], np.uint64), int(sum(r.passages for r in heavy) * LENGTH / share)
+
+
+def dealt_segments(docs: DataFrame) -> DataFrame:
+    """Segments of all texts by ``bucket``, and ranges that are ``done``.
 
     Copies within one task's slice of texts are settled there, so that a
-    passage of many documents reaches its bucket once for each slice."""
+    passage of many documents reaches its bucket once for each slice. Of equal
+    segments in one document the text is sent once."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, int(total * SEGMENTS_PER_TEXT / BUCKET_BYTES))
+    heavy, more = heavy_anchors(rows, total) if total else (np.empty(0, np.uint64), 0)
+    buckets = max(1, int((total * SEGMENTS_PER_TEXT + more) / BUCKET_BYTES))
 
     def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        turn = 0
-        for frame in slices(frames):
-            parts = [
-                (doc, at, part)
-                for doc, text in zip(frame.doc_id, (np.frombuffer(t.encode(), np.uint8) for t in frame.text))
-                for at in range(0, max(1, len(text) - LENGTH + 1), PART_BYTES)
-                for part in [text[at : at + PART_BYTES + LENGTH - 1]]
-            ]
-            while parts:
-                sizes = np.cumsum([len(p) for _, _, p in parts])
-                some = max(1, int(np.searchsorted(sizes, PART_BYTES, "right")))
-                turn += 1
-                yield deal(parts[:some], turn)
-                parts = parts[some:]
-
-    def deal(parts: list, turn: int) -> pd.DataFrame:
-        data, ends = np.concatenate([p for _, _, p in parts]), np.cumsum([len(p) for _, _, p in parts])
-        start, count, anchor = segments(data, ends)
-        part = np.searchsorted(ends, start, "right")
-        doc = np.array([d for d, _, _ in parts], np.int64)[part]
-        shift = np.array([at for _, at, _ in parts], np.int64) - ends + np.diff(ends, prepend=0)
-        stop = start + count + LENGTH - 1
-        first, _ = first_copies(segment_hashes(data, start, stop), doc)
-        done = packed(*joined(doc[~first], (start + shift[part])[~first], (stop + shift[part])[~first]))
-        bucket = (mixed(anchor) % np.uint64(buckets)).astype(np.int64)
-        order = np.flatnonzero(first)
-        order = order[np.argsort(bucket[order], kind="stable")]
-        firsts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-        rows = [(turn % buckets, None, done)]
-        for a, b in zip(firsts, [*firsts[1:], len(order)]):
-            own = order[a:b]
-            text = gathered(data, start[own], (stop - start)[own])
-            blob = packed(doc[own], (start + shift[part])[own], count[own].astype(np.uint8), text)
-            rows.append((int(bucket[own[0]]), blob, None))
-        return pd.DataFrame(rows, columns=["bucket", "segments", "done"])
+        for turn, (parts, data) in enumerate(parted(frames), 1):
+            own = Segments.of(parts, data, heavy)
+            first = own.doc == own.doc[own.leader]
+            stop = own.begin + own.times * own.count + LENGTH - 1
+            rows = [(turn % buckets, None, packed(*joined(own.doc[~first], own.begin[~first], stop[~first])))]
+            bucket = (mixed(own.anchor) % np.uint64(buckets)).astype(np.int64)
+            order = np.flatnonzero(first)
+            order = order[np.argsort(bucket[order], kind="stable")]
+            place = np.zeros(len(first), np.int64)
+            place[order] = np.arange(len(order))
+            back = place - place[own.leader]  # to the row that has the text
+            firsts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+            for a, b in zip(firsts, [*firsts[1:], len(order)]):
+                some = order[a:b]
+                texts = some[back[some] == 0]
+                text = gathered(data, own.start[texts], own.count[texts] + LENGTH - 1)
+                columns = own.doc[some], own.begin[some], own.times[some].astype("<i4"), back[some].astype("<i4")
+                rows.append((int(bucket[some[0]]), packed(*columns, own.count[some].astype(np.uint8), text), None))
+            yield pd.DataFrame(rows, columns=["bucket", "segments", "done"])
+
+    return rows.mapInPandas(cut, "bucket long, segments binary, done binary")
+
+
+def unpacked_segments(blobs: Iterable[bytes]) -> list[np.ndarray]:
+    """Document, begin, times, rows back to the one with the text, and count of segments; their texts."""
+    return [np.concatenate(c) for c in zip(*(unpacked(x, "<i8", "<i8", "<i4", "<i4", "u1", "u1") for x in blobs))]
+
+
+def repeated_ranges(docs: DataFrame) -> DataFrame:
+    """Byte ranges (``doc_id``, ``begin``, ``stop``) that cover exactly the
+    bytes of passages which an earlier document has too. Ranges may overlap."""
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         found = [unpacked(x, "<i8", "<i8", "<i8") for x in frame.done.dropna()]
-        blobs = [unpacked(x, "<i8", "<i8", "u1", "u1") for x in frame.segments.dropna()]
-        if blobs:
-            doc, begin, count, data = map(np.concatenate, zip(*blobs))
-            size = count.astype(np.int64) + LENGTH - 1
-            end = np.cumsum(size)
-            first, leader = first_copies(segment_hashes(data, end - size, end), doc)
-            found.append([doc[~first], begin[~first], (begin + size)[~first]])
+        blobs = frame.segments.dropna()
+        if len(blobs):
+            doc, begin, times, back, count, data = unpacked_segments(blobs)
+            count = count.astype(np.int64)
+            text = (np.cumsum(back == 0) - 1)[np.arange(len(doc)) - back]
+            docs, counts = doc[back == 0], count[back == 0]
+            start = np.cumsum(counts + LENGTH - 1) - counts - LENGTH + 1
+            leader = first_copies(segment_hashes(data, start, start + counts + LENGTH - 1), docs)
+            text = leader[text]
+            last = begin + (times - 1) * count  # where the segment stands for the last time
+            first = doc == docs[text]
+            found.append([doc[~first], begin[~first], (last + count + LENGTH - 1)[~first]])
             # the passages of one copy of each segment, and then of all its copies in the same document
-            passages = np.repeat(leader, count[leader])
-            offset = np.arange(len(passages)) - np.repeat(np.cumsum(count[leader], dtype=np.int64) - count[leader], count[leader])
-            hit = repeated(data, (end - size)[passages] + offset, doc[passages])
-            again = np.flatnonzero(first & ~np.isin(np.arange(len(doc)), leader))
-            place = begin[passages[hit]] + offset[hit]
-            found.append(joined(doc[passages[hit]], place, place + LENGTH))
-            if len(again) and hit.any():
-                found.append(copies(doc, begin, segment_hashes(data, end - size, end), passages[hit], offset[hit], again))
+            leader = np.unique(leader)
+            passages = np.repeat(leader, counts[leader])
+            offset = np.arange(len(passages)) - np.repeat(np.cumsum(counts[leader]) - counts[leader], counts[leader])
+            hit = repeated(data, start[passages] + offset, docs[passages])
+            # a segment has fewer than LENGTH passages, so that those found in it overlap, also from one time to the next
+            low, high = np.full(len(docs), LENGTH), np.full(len(docs), -1)
+            np.minimum.at(low, passages[hit], offset[hit])
+            np.maximum.at(high, passages[hit], offset[hit])
+            some = first & (high[text] >= 0)
+            found.append([doc[some], (begin + low[text])[some], (last + high[text] + LENGTH)[some]])
         return pd.DataFrame({n: np.concatenate(c) for n, c in zip(("doc_id", "begin", "stop"), zip(*found))}, dtype="int64")
 
-    def copies(doc, begin, key, passage, offset, again) -> list[np.ndarray]:
-        """The hits of a segment's first copy for its other copies in the same document."""
-        hits = pd.DataFrame({"key": key[passage], "offset": offset})
-        both = pd.DataFrame({"key": key[again], "doc": doc[again], "begin": begin[again]}).merge(hits, on="key")
-        return [both.doc.to_numpy(), (both.begin + both.offset).to_numpy(), (both.begin + both.offset).to_numpy() + LENGTH]
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    dealt = rows.mapInPandas(cut, "bucket long, segments binary, done binary")
-    return dealt.groupBy("bucket").applyInPandas(compare, "doc_id long, begin long, stop long")
+    return dealt_segments(docs).groupBy("bucket").applyInPandas(compare, "doc_id long, begin long, stop long")
 
 
 def merged(ranges: list) -> list[tuple[int, int]]:
