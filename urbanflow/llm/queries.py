@@ -113,9 +113,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     deviation = F.aggregate(away, F.lit(0).cast("long"), lambda left, d: F.try_add(left, F.try_multiply(d, d)))
     explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances])
     return (
-        whiten(rows, model)
+        whiten(rows.withColumn("deviation", deviation), model)
         .where(F.col("whitened").isNotNull())
-        .select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
         .select(
             "vec_id",
             (F.col("place") + 1).alias("component"),
