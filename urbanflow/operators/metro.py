@@ -341,59 +341,35 @@ def riding_steps(boarded: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame
     )
 
 
-def waiting_steps(boarded: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Waiting rows: one per bucket from the entry bucket up to, excluding, the
-    bucket of step 1's riding row, at the first station with state =
-    direction + 2, numbered -m .. -1 in time order. Only trips whose first
-    station rides on wait."""
-    b0 = floor_minutes(F.col("enter_ts"), minutes)
-    b1 = floor_minutes(add_minutes(F.col("_start"), F.col("_board")), minutes)
-    waiting = (
-        boarded.where(F.col("first_rides_on"))
-        .select(
-            "trip_id",
-            "card_id",
-            "first_station",
-            "first_label",
-            "first_direction",
-            b0.alias("_b0"),
-            b1.alias("_b1"),
-        )
-        .where(F.col("_b0") < F.col("_b1"))
-    )
-    span = F.sequence(
-        F.col("_b0"),
-        F.timestamp_add("MINUTE", F.lit(-minutes), F.col("_b1")),
-        F.expr(f"INTERVAL {minutes} MINUTES"),
-    )
-    rows = waiting.select(
-        "trip_id",
-        "card_id",
-        "first_station",
-        "first_label",
-        "first_direction",
-        F.size(span).alias("_m"),
-        F.posexplode(span).alias("_pos", "bucket"),
-    )
-    return rows.select(
-        "trip_id",
-        "card_id",
-        (F.col("_pos") - F.col("_m")).cast("int").alias("step"),
-        F.col("bucket").alias("ts"),
-        "bucket",
-        F.col("first_station").alias("station_id"),
-        F.col("first_label").alias("label"),
-        (F.col("first_direction") + 2).alias("state"),
-    )
-
-
 TIMELINE_COLUMNS = ["trip_id", "card_id", "step", "ts", "bucket", "station_id", "label", "state"]
 
 
 def timelines(boarded: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Waiting and riding rows of every trip (a union of two generators)."""
-    riding = riding_steps(boarded, minutes).select(*TIMELINE_COLUMNS)
-    return waiting_steps(boarded, minutes).unionByName(riding)
+    """Waiting and riding rows of every trip, generated in one pass.
+
+    Trips whose first station rides on wait there: one row per bucket from the
+    entry bucket up to, excluding, the bucket of step 1's riding row, with
+    state = direction + 2, numbered -m .. -1 in time order.
+    """
+    entered = floor_minutes(F.col("enter_ts"), minutes)
+    boards = floor_minutes(add_minutes(F.col("_start"), F.col("_board")), minutes)
+    buckets = F.when(F.col("first_rides_on"), F.timestamp_diff("MINUTE", entered, boards) / minutes).otherwise(0)
+    trips = boarded.select(
+        "trip_id", "card_id", "_start", "_board", "steps", entered.alias("_entered"), buckets.cast("int").alias("_waits")
+    )
+    first = F.get("steps", 0)
+    waiting = F.transform(F.sequence(-F.col("_waits"), F.lit(-1)), lambda step: first.withField("step", step))
+    rows = trips.select("*", F.inline(F.when(F.col("_waits") > 0, F.concat(waiting, "steps")).otherwise(F.col("steps"))))
+    waits = F.col("step") < 0
+    ts = F.when(waits, add_minutes(F.col("_entered"), minutes * (F.col("step") + F.col("_waits")))).otherwise(
+        add_minutes(F.col("_start"), F.col("_board") + F.col("cum"))
+    )
+    return (
+        rows.withColumn("ts", ts)
+        .withColumn("bucket", floor_minutes(F.col("ts"), minutes))
+        .withColumn("state", F.when(waits, F.col("direction") + 2).otherwise(F.col("direction")))
+        .select(*TIMELINE_COLUMNS)
+    )
 
 
 def timeline_arrays(boarded: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
