@@ -328,11 +328,11 @@ def boarded_trips(planned: DataFrame, waits: DataFrame) -> DataFrame:
     )
 
 
-def riding_steps(boarded: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
+def riding_steps(boarded: DataFrame, minutes: int = BUCKET_MINUTES, keep=()) -> DataFrame:
     """One riding row per trip and path station: time = entry minute + boarding
     wait + cumulative run minutes; state = direction. Keeps the step's line
-    fields for transfer counting."""
-    rows = boarded.select("trip_id", "card_id", "_start", "_board", F.inline("steps"))
+    fields, and the trip's columns named in ``keep``."""
+    rows = boarded.select("trip_id", "card_id", "_start", "_board", *keep, F.inline("steps"))
     ts = add_minutes(F.col("_start"), F.col("_board") + F.col("cum"))
     return (
         rows.withColumn("ts", ts)

@@ -110,7 +110,7 @@ def metro_load_from_itineraries(spark, data_dir, shards: int = LOAD_SHARDS) -> D
     """Load rebuilt from itinerary text: lines ``card<TAB>itinerary`` are
     written, read back, split into shards, parsed into rows, counted per
     shard, and the shard counts are added up."""
-    items = m.timeline_arrays(metro._boarded(spark, data_dir))
+    items = m.timeline_arrays(metro.boarded_trips(spark, data_dir))
     lines = m.itineraries(items).select(F.concat_ws("\t", "card_id", "itinerary").alias("line"))
     path = output_path(spark, "metro_itineraries_text")
     text = r.write_report(spark, lines, path)

@@ -173,7 +173,7 @@ def _planned(spark, data_dir, repeat_cost=True, trips=None):
     return net, m.timeline_trips(trips, net.stations, net.plan(repeat_cost))
 
 
-def _boarded(spark, data_dir, repeat_cost=True, trips=None):
+def boarded_trips(spark, data_dir, repeat_cost=True, trips=None):
     net, planned = _planned(spark, data_dir, repeat_cost, trips)
     return m.boarded_trips(planned, net.waits)
 
@@ -183,7 +183,7 @@ def path_legs(spark, data_dir):
 
 
 def compute_timelines(spark, data_dir, repeat_cost=True, trips=None):
-    return m.timelines(_boarded(spark, data_dir, repeat_cost, trips))
+    return m.timelines(boarded_trips(spark, data_dir, repeat_cost, trips))
 
 
 def metro_timelines(spark, data_dir):
@@ -201,7 +201,7 @@ def waiting_rows(spark, data_dir):
 
 
 def metro_itineraries(spark, data_dir):
-    return m.itineraries(m.timeline_arrays(_boarded(spark, data_dir)))
+    return m.itineraries(m.timeline_arrays(boarded_trips(spark, data_dir)))
 
 
 def compute_load(spark, data_dir, trips=None):
@@ -225,7 +225,7 @@ def merge_station_load(spark, data_dir):
 def metro_transfer_counts(spark, data_dir):
     """Passengers changing line per interchange, line pair and 5 minutes."""
     return (
-        m.transfer_rows(_boarded(spark, data_dir))
+        m.transfer_rows(boarded_trips(spark, data_dir))
         .groupBy("station_name", "from_line", "to_line", "bucket")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
