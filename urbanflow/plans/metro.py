@@ -167,19 +167,19 @@ def approx_distinct_cards_per_station(spark, data_dir, rsd: float = 0.01):
 # -------------------------------------------------------------- timelines
 
 
-def _planned(spark, data_dir, repeat_cost=True, trips=None):
+def planned_trips(spark, data_dir, repeat_cost=True, trips=None):
     net = MetroNetwork(spark, data_dir)
     trips = trips if trips is not None else compute_trips(spark, data_dir)
     return net, m.timeline_trips(trips, net.stations, net.plan(repeat_cost))
 
 
 def boarded_trips(spark, data_dir, repeat_cost=True, trips=None):
-    net, planned = _planned(spark, data_dir, repeat_cost, trips)
+    net, planned = planned_trips(spark, data_dir, repeat_cost, trips)
     return m.boarded_trips(planned, net.waits)
 
 
 def path_legs(spark, data_dir):
-    return m.path_legs(_planned(spark, data_dir)[1])
+    return m.path_legs(planned_trips(spark, data_dir)[1])
 
 
 def compute_timelines(spark, data_dir, repeat_cost=True, trips=None):

@@ -48,25 +48,28 @@ def validate_metro_paths(spark, data_dir) -> DataFrame:
     return bad.unionByName(missing.withColumn("reason", F.lit("missing")))
 
 
-def network_edges(net: MetroNetwork, transfer_minutes: int = TRANSFER_MINUTES, ring=RING) -> DataFrame:
-    """Directed edges: consecutive codes on one line (and the ring's ends)
-    with the link minutes of their bare names, and transfers between
-    stations of one bare name on different lines."""
-    st = net.stations.select("station_id", "line", F.col("name").alias("bare"))
-    pos = F.substring("station_id", 3, 2).cast("int")
-    a = st.select(F.col("station_id").alias("a"), F.col("line").alias("line"), F.col("bare").alias("a_bare"), pos.alias("p"))
-    b = st.select(F.col("station_id").alias("b"), F.col("line").alias("b_line"), F.col("bare").alias("b_bare"), pos.alias("q"))
-    same_line = a.join(F.broadcast(b), (a["line"] == b["b_line"]) & (
-        (F.abs(a["p"] - b["q"]) == 1)
-        | ((a["a"] == ring[0]) & (b["b"] == ring[1]))
-        | ((a["a"] == ring[1]) & (b["b"] == ring[0]))
-    ))
+def line_edges(net: MetroNetwork, ring=RING) -> DataFrame:
+    """Directed edges between consecutive codes on one line (and the ring's
+    ends), with the link minutes of their bare names."""
+    st = net.stations.select("station_id", "line", F.col("name").alias("bare"), F.substring("station_id", 3, 2).cast("int").alias("pos"))
+    a = st.toDF("a", "line", "a_bare", "p")
+    b = st.toDF("b", "line", "b_bare", "q")
+    ends = F.array(*map(F.lit, ring))
+    neighbours = (F.abs(F.col("p") - F.col("q")) == 1) | (F.array_contains(ends, F.col("a")) & F.array_contains(ends, F.col("b")))
+    same_line = a.join(F.broadcast(b), "line").where((F.col("a") != F.col("b")) & neighbours)
     lk = F.broadcast(net.links.select(F.col("from_name").alias("a_bare"), F.col("to_name").alias("b_bare"), "minutes"))
-    rides = same_line.join(lk, ["a_bare", "b_bare"]).select("a", "b", F.col("minutes").cast("long").alias("w"))
-    transfers = a.join(F.broadcast(b), (a["a_bare"] == b["b_bare"]) & (a["line"] != b["b_line"])).select(
+    return same_line.join(lk, ["a_bare", "b_bare"]).select("a", "b", F.col("minutes").cast("long").alias("w"))
+
+
+def network_edges(net: MetroNetwork, transfer_minutes: int = TRANSFER_MINUTES, ring=RING) -> DataFrame:
+    """Line edges, and transfers between stations of one bare name on
+    different lines."""
+    a = net.stations.select(F.col("station_id").alias("a"), F.col("line").alias("a_line"), "name")
+    b = net.stations.select(F.col("station_id").alias("b"), F.col("line").alias("b_line"), "name")
+    transfers = a.join(F.broadcast(b), "name").where(F.col("a_line") != F.col("b_line")).select(
         "a", "b", F.lit(transfer_minutes).cast("long").alias("w")
     )
-    return rides.unionByName(transfers).groupBy("a", "b").agg(F.min("w").alias("w"))
+    return line_edges(net, ring).unionByName(transfers).groupBy("a", "b").agg(F.min("w").alias("w"))
 
 
 def metro_shortest_paths(spark, data_dir) -> DataFrame:
