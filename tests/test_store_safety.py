@@ -1,14 +1,20 @@
 """The trips store after interrupted merges, and checks that no column choice skips."""
 
 import datetime
+import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from urbanflow.operators import taxi
-from urbanflow.plans.incremental import EntityStore, taxi_grid_store, trips_store
+from urbanflow.operators import bus, metro, taxi
+from urbanflow.plans import metro as plans
+from urbanflow.plans import tracks
+from urbanflow.plans.incremental import EntityStore, taxi_grid_store
+from urbanflow.plans.tracks import bus_runs_store, throughput_totals, trips_store
 from urbanflow.sources.network import read_headways
 
+T0 = datetime.datetime(2026, 3, 5, 8)
 TAPS = "tap_id long, card_id string, ts timestamp_ntz, station string, mode string, fare double"
 
 
@@ -38,7 +44,7 @@ def test_merge_interrupted_before_it_is_listed_loses_nothing(spark, tmp_path, mo
 
 
 def test_small_batch_rewrites_only_its_parts_and_replays_count_once(spark, tmp_path):
-    store = trips_store(spark, str(tmp_path / "store"))
+    store = EntityStore(spark, str(tmp_path / "store"), ["card_id"], metro.pair_trips)
     store.merge(taps(spark, *((i, f"card {i // 2}", i, "1号线甲", float(i % 2)) for i in range(200))), 0)
     first = dict(store.listed["rows"])
     late = taps(spark, (900, "card 3", 6, "1号线丙", 0.0))
@@ -75,3 +81,46 @@ def test_malformed_headway_row_fails_even_a_count(spark):
     bad = spark.createDataFrame([(1, "0500", [3])], "line_no int, slot string, minutes array<int>")
     with pytest.raises(PySparkException):
         read_headways(bad, sections).count()
+
+
+def test_tracks_go_on_without_old_rows(spark, tmp_path):
+    """Old rows of the feed are out of reach, so a merge that read them would fail."""
+    store = trips_store(spark, str(tmp_path / "store"))
+    store.merge(taps(spark, (1, "a", 0, "甲", 0.0), (2, "b", 0, "甲", 0.0), (3, "b", 5, "乙", 2.0), (4, "c", 5, "乙", 0.0)))
+    (tmp_path / "store" / "feed").rename(tmp_path / "store" / "feed away")
+    again = trips_store(spark, str(tmp_path / "store"))
+    found = again.merge(taps(spark, (5, "a", 9, "乙", 3.0), (6, "b", 9, "乙", 3.0), (7, "d", 1, "甲", 0.0)))
+    assert sorted((r.trip_id, r.card_id) for r in found.collect()) == [(1, "a"), (2, "b")]
+
+
+def test_tracks_in_any_batches_equal_one_pass(spark, tmp_path):
+    """Made-up taps and stop events come in random batches: late, repeated and empty ones too."""
+    rng = random.Random(6)
+    rows = [(i, f"card {rng.randrange(9)}", rng.randrange(300), "甲", rng.choice([0.0, 0.0, 3.0, -1.0])) for i in range(240)]
+    rows += rng.sample(rows, 20)
+    events = spark.createDataFrame(
+        [(i, f"v{rng.randrange(4)}", "7", rng.random() < 0.5, 1, rng.randrange(1, 5), "s", T0 + datetime.timedelta(minutes=rng.randrange(200)))
+         for i in range(240)],
+        "event_id long, vehicle_id string, route_id string, is_arrival boolean, direction int, seq int, stop string, ts timestamp_ntz",
+    )
+    trips, runs = trips_store(spark, str(tmp_path / "trips")), bus_runs_store(spark, str(tmp_path / "runs"))
+    for start, end in ((0, 130), (130, 130), (130, 180), (180, 260)):
+        trips.merge(taps(spark, *rows[start:end]))
+        runs.merge(events.where(F.col("event_id").between(start, end - 1)))
+    expected = metro.pair_trips(taps(spark, *rows))
+    assert expected.count() > 20 and sorted(trips.rows().collect()) == sorted(expected.collect())
+    expected = bus.bus_run_times(events)
+    assert expected.count() > 10 and sorted(runs.rows().collect()) == sorted(expected.collect())
+
+
+def test_totals_follow_added_and_withdrawn_trips(spark, tmp_path, sf001, monkeypatch):
+    monkeypatch.setattr(tracks, "MOST_CHANGES", 2)
+    typed = plans.card_taps(spark, sf001).where("card_id < '3' and card_id <> '0000000000'").orderBy("tap_id").limit(3000).toPandas()
+    store = trips_store(spark, str(tmp_path / "store"), throughput_totals(spark, sf001))
+    batches = [typed[typed.tap_id % 7 != 0], *(typed[typed.tap_id % 14 == i] for i in (0, 7)), typed[:0]]
+    for batch in batches:
+        store.merge(spark.createDataFrame(batch, TAPS))
+    expected = plans.compute_throughput(spark, sf001, trips=metro.pair_trips(spark.createDataFrame(typed, TAPS)))
+    found = store.totals().select(*expected.columns)
+    assert expected.count() > 50 and sorted(found.collect()) == sorted(expected.collect())
+    assert len(set(store.listed["totals"].values())) <= 2

@@ -1,11 +1,10 @@
 """Tables kept current as batches of a feed arrive.
 
-Trips, runs and taxi segments depend only on one entity's own rows (a card, a
-vehicle, a taxi), so a batch can change only the entities in it.
-``EntityStore.merge`` appends the batch to the stored feed and derives anew
-the parts of the table whose entities the batch touches, over all their rows,
-late ones included. Open entries, departures and segments need no special
-state: they are stored rows that later ones follow.
+Taxi segments depend only on one taxi's own rows, so a batch can change only the
+taxis in it. ``EntityStore.merge`` appends the batch to the stored feed and
+derives anew the parts of the table whose entities the batch touches, over all
+their rows, late ones included. Where one stored row per entity is enough to go
+on from, ``tracks`` reads no old rows.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflow.operators import bus, metro, taxi
+from urbanflow.operators import taxi
 
 MERGES = "number long, batch long, version string, kind string, part string"
 PART = "_part"
@@ -50,7 +49,7 @@ class EntityStore:
         self.spark, self.root, self.keys, self.parts = spark, root.rstrip("/"), keys, parts
         self.derive, self.summarise = derive, summarise
         self.number, self.last_batch = 0, -1
-        self.listed: dict[str, dict[str, str]] = {"feed": {}, "rows": {}, "totals": {}}
+        self.listed: defaultdict[str, dict[str, str]] = defaultdict(dict)
         self._read_merges()
 
     def _read_merges(self) -> None:
@@ -132,16 +131,6 @@ class EntityStore:
         return [r[0] for r in differing.select(day).distinct().collect()]
 
 
-def trips_store(spark: SparkSession, root: str) -> EntityStore:
-    """Metro trips from typed taps (``read_card_taps``)."""
-    return EntityStore(spark, root, ["card_id"], metro.pair_trips)
-
-
-def bus_runs_store(spark: SparkSession, root: str) -> EntityStore:
-    """Bus runs from typed events with stop numbers (``attach_stop_seq``)."""
-    return EntityStore(spark, root, bus.VEHICLE, bus.bus_run_times)
-
-
 def taxi_grid_store(spark: SparkSession, root: str) -> EntityStore:
     """Taxi segments, and cell statistics as totals, from typed pings
     (``read_taxi_pings``)."""

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from urbanflow.operators import metro as m
 from urbanflow.plans.incremental import EntityStore
-from urbanflow.plans.metro import MetroNetwork
 
 
 def start_feed_stream(
@@ -25,27 +23,12 @@ def start_feed_stream(
     prepare: Callable[[DataFrame], DataFrame],
     store: EntityStore,
     checkpoint: str,
-    after_merge: Callable[[DataFrame], None] | None = None,
     files_per_batch: int = 1000,
 ) -> StreamingQuery:
-    """``prepare`` makes the store's typed rows of raw ones; ``after_merge``
-    gets the store's derived table after each micro-batch."""
+    """``prepare`` makes the store's typed rows of raw ones."""
     raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = store.merge(prepare(batch), batch_id)
-        if after_merge:
-            after_merge(rows)
+        store.merge(prepare(batch), batch_id)
 
     return raw.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).start()
-
-
-def throughput_writer(spark: SparkSession, network_dir: str, path: str) -> Callable[[DataFrame], None]:
-    """Replaces station throughput at ``path`` by that of the given trips."""
-
-    def write(trips: DataFrame) -> None:
-        net = MetroNetwork(spark, network_dir)
-        resolved = m.resolved_trips(trips, net.stations, net.paths)
-        m.station_throughput(m.gate_events(resolved)).write.mode("overwrite").parquet(path)
-
-    return write
