@@ -5,9 +5,12 @@ suffix array. To sort suffixes in many tasks, each passage goes to the bucket
 of its anchor, the 8-byte string of least hash inside it. Equal passages have
 equal anchors, and neighbouring passages mostly share theirs, so that they
 travel as one segment of text. Passages of an anchor that would fill a bucket
-alone are dealt out by a hash of the whole passage. Within a bucket suffixes are sorted deep-shallow:
-multikey quicksort by eight bytes at a time to a shallow depth, then
-blind tries for groups that still agree.
+alone are dealt out by a hash of the whole passage.
+
+Within a bucket, a passage that two documents share has ``CONTEXT`` equal bytes
+before or behind its anchor too, so segments without such an equal are left out.
+The other suffixes are sorted deep-shallow: multikey quicksort by eight bytes at
+a time to a shallow depth, then blind tries for groups that still agree.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from urbanflow.llm.slices import slices
 
 LENGTH = 50
 ANCHOR = 8
+#: Every passage has as many bytes on one side of its anchor.
+CONTEXT = (LENGTH - ANCHOR) // 2
 SHALLOW = 24
 #: Bytes of segments in a bucket, about; segments take some 3.5 bytes for each byte of text.
 BUCKET_BYTES = 12_000_000
@@ -44,20 +49,27 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-def segment_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hash of each ``data[start:end]``, from sums over all of ``data``."""
-    powers = np.cumprod(np.full(len(data), FACTOR))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(data.astype(np.uint64) + np.uint64(77)) * powers)])
-    inverse = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(len(data), UNFACTOR))])
-    return mixed((sums[end] - sums[start]) * inverse[start])
+class Hashes:
+    """64-bit hashes of any strings in ``data``, from sums over all of it."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        powers = np.cumprod(np.full(len(data), FACTOR))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(mixed(data.astype(np.uint64) + np.uint64(77)) * powers, out=self.sums[1:])
+        self.inverse = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(len(data), UNFACTOR))])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The hash of each ``data[start:end]``."""
+        return mixed((self.sums[end] - self.sums[start]) * self.inverse[start])
 
 
-def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cuts texts that lie one after the other, up to ``ends``, into runs of
-    passages of one anchor: first passage, number of passages, anchor's hash."""
+    passages of one anchor: first passage, number of passages, anchor's hash
+    and place."""
     places = len(data) - LENGTH + 1
     if places < 1:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
+        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64), np.empty(0, np.int64))
     letters, n = data.astype(np.uint64), len(data) - ANCHOR + 1
     least = letters[:n].copy()
     for i in range(1, ANCHOR):
@@ -75,7 +87,9 @@ def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     new = np.concatenate([[True], (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])])
     first = np.flatnonzero(new)
     count = np.diff(first, append=places)
-    return first[inside[first]], count[inside[first]], least[first[inside[first]]] >> np.uint64(PLACE_BITS)
+    first, count = first[inside[first]], count[inside[first]]
+    place = (least[first] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    return first, count, least[first] >> np.uint64(PLACE_BITS), place
 
 
 def first_copies(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -98,6 +112,7 @@ class Segments:
     count: np.ndarray  # of passages
     times: np.ndarray
     anchor: np.ndarray
+    offset: np.ndarray  # of the anchor in the segment
     leader: np.ndarray  # the first equal one in the smallest document
 
     @classmethod
@@ -105,22 +120,23 @@ class Segments:
         """``parts`` are documents, places in them and texts, which ``data``
         holds one after the other. Passages of ``heavy`` anchors become segments of their own."""
         ends = np.cumsum([len(p) for _, _, p in parts])
-        start, count, anchor = segments(data, ends)
+        start, count, anchor, place = segments(data, ends)
+        hashes = Hashes(data)
         apart = np.isin(anchor, heavy)
         if apart.any():
             n = np.where(apart, count, 1)
             start = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-            apart, count, anchor = np.repeat(apart, n), np.repeat(np.where(apart, 1, count), n), np.repeat(anchor, n)
-            anchor[apart] = segment_hashes(data, start[apart], start[apart] + LENGTH)
-        key = segment_hashes(data, start, start + count + LENGTH - 1)
+            apart, count, anchor, place = (np.repeat(x, n) for x in (apart, np.where(apart, 1, count), anchor, place))
+            anchor[apart] = hashes.of(start[apart], start[apart] + LENGTH)
+        key = hashes.of(start, start + count + LENGTH - 1)
         new = np.ones(len(start), bool)
         new[1:] = (key[1:] != key[:-1]) | (start[1:] != start[:-1] + count[:-1])
         times = np.diff(np.flatnonzero(new), append=len(start))
-        start, count, anchor, key = start[new], count[new], anchor[new], key[new]
+        start, count, anchor, place, key = start[new], count[new], anchor[new], place[new], key[new]
         part = np.searchsorted(ends, start, "right")
         doc = np.array([d for d, _, _ in parts], np.int64)[part]
         shift = np.array([at for _, at, _ in parts], np.int64) - ends + np.diff(ends, prepend=0)
-        return cls(doc, start + shift[part], start, count, times, anchor, first_copies(key, doc))
+        return cls(doc, start + shift[part], start, count, times, anchor, place - start, first_copies(key, doc))
 
 
 def gathered(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -128,6 +144,19 @@ def gathered(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarra
     return data[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
 
 
+def in_several(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which rows have a ``key`` that also stands in another document."""
+    if not len(key):
+        return np.empty(0, bool)
+    order = np.argsort(key)
+    new = np.concatenate([[True], key[order][1:] != key[order][:-1]])
+    firsts = np.flatnonzero(new)
+    several = np.maximum.reduceat(doc[order], firsts) > np.minimum.reduceat(doc[order], firsts)
+    out = np.empty(len(key), bool)
+    out[order] = several[np.cumsum(new) - 1]
+    return out
+
+
 class BlindTrie:
     """Strings of one length in a trie that keeps only the places where they
     differ. A string is led down by these places alone and then compared once."""
@@ -287,15 +316,17 @@ def dealt_segments(docs: DataFrame) -> DataFrame:
                 texts = some[back[some] == 0]
                 text = gathered(data, own.start[texts], own.count[texts] + LENGTH - 1)
                 columns = own.doc[some], own.begin[some], own.times[some].astype("<i4"), back[some].astype("<i4")
-                rows.append((int(bucket[some[0]]), packed(*columns, own.count[some].astype(np.uint8), text), None))
+                columns += own.count[some].astype("u1"), own.offset[texts].astype("u1"), text
+                rows.append((int(bucket[some[0]]), packed(*columns), None))
             yield pd.DataFrame(rows, columns=["bucket", "segments", "done"])
 
     return rows.mapInPandas(cut, "bucket long, segments binary, done binary")
 
 
 def unpacked_segments(blobs: Iterable[bytes]) -> list[np.ndarray]:
-    """Document, begin, times, rows back to the one with the text, and count of segments; their texts."""
-    return [np.concatenate(c) for c in zip(*(unpacked(x, "<i8", "<i8", "<i4", "<i4", "u1", "u1") for x in blobs))]
+    """Document, begin, times, rows back to the one with the text, and count of
+    segments; the anchor's offset in each text; the texts."""
+    return [np.concatenate(c) for c in zip(*(unpacked(x, "<i8", "<i8", "<i4", "<i4", "u1", "u1", "u1") for x in blobs))]
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
@@ -306,18 +337,24 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         found = [unpacked(x, "<i8", "<i8", "<i8") for x in frame.done.dropna()]
         blobs = frame.segments.dropna()
         if len(blobs):
-            doc, begin, times, back, count, data = unpacked_segments(blobs)
+            doc, begin, times, back, count, anchor, data = unpacked_segments(blobs)
             count = count.astype(np.int64)
             text = (np.cumsum(back == 0) - 1)[np.arange(len(doc)) - back]
             docs, counts = doc[back == 0], count[back == 0]
-            start = np.cumsum(counts + LENGTH - 1) - counts - LENGTH + 1
-            leader = first_copies(segment_hashes(data, start, start + counts + LENGTH - 1), docs)
+            end = np.cumsum(counts + LENGTH - 1)
+            start, hashes = end - counts - LENGTH + 1, Hashes(data)
+            leader = first_copies(hashes.of(start, end), docs)
             text = leader[text]
             last = begin + (times - 1) * count  # where the segment stands for the last time
             first = doc == docs[text]
             found.append([doc[~first], begin[~first], (last + count + LENGTH - 1)[~first]])
             # the passages of one copy of each segment, and then of all its copies in the same document
             leader = np.unique(leader)
+            anchor, shared = (start + anchor)[leader], np.zeros(len(leader), bool)
+            for low, high in ((anchor - CONTEXT, anchor + ANCHOR), (anchor, anchor + ANCHOR + CONTEXT)):
+                inside = np.flatnonzero((low >= start[leader]) & (high <= end[leader]))
+                shared[inside] |= in_several(hashes.of(low[inside], high[inside]), docs[leader][inside])
+            leader = leader[shared]
             passages = np.repeat(leader, counts[leader])
             offset = np.arange(len(passages)) - np.repeat(np.cumsum(counts[leader]) - counts[leader], counts[leader])
             hit = repeated(data, start[passages] + offset, docs[passages])
