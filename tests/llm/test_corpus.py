@@ -184,6 +184,15 @@ def test_removed_passages(docs, no_docs):
     assert removal_report(no_docs).count() == 0
 
 
+def test_removed_passages_with_any_other_columns(spark):
+    """Columns named like the operator's own, and a null text, come back as they were."""
+    passage = "A passage made up for this test, which is a little longer than fifty bytes. "
+    rows = [(1, passage + "One.", 7, "a", "b", "c"), (2, "Two. " + passage, 0, "d", None, "e"), (3, None, None, "f", "g", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, repeats string, ranges string, id string")
+    cut = sorted(map(tuple, remove_repeats(docs).collect()))
+    assert cut == [(1, passage + "One.", 80, "a", "b", "c"), (2, "Two. ", 5, "d", None, "e"), (3, None, None, "f", "g", "h")]
+
+
 def most_in_a_bucket(docs):
     size = lambda r: sum(x.nbytes for x in unpacked_segments([r.segments]))
     sizes = {}

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanflow.llm.slices import slices
@@ -379,6 +379,17 @@ def merged(ranges: list) -> list[tuple[int, int]]:
     return out
 
 
+def squeezed(texts: Column) -> Column:
+    """Texts packed one by one: on the way to their ranges they take most of the
+    room. Null texts are empty."""
+
+    def pack(texts: pd.Series) -> pd.Series:
+        compressor = zstandard.ZstdCompressor(level=1)
+        return texts.map(lambda text: compressor.compress(text.encode()))
+
+    return F.pandas_udf(pack, "binary")(F.coalesce(texts, F.lit("")))
+
+
 def kept_texts(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``spans`` (removed byte ranges in
     order, apart from each other), ``n_bytes``, ``kept`` (the other bytes).
@@ -389,19 +400,28 @@ def kept_texts(docs: DataFrame) -> DataFrame:
     taken for copies of one document.
     """
     ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "stop")).alias("ranges"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ranges, "doc_id", "left")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), squeezed(F.col("text")).alias("text"))
 
     def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames):
-            out = []
+        unpack = zstandard.ZstdDecompressor()
+        for frame in frames:
+            out, held = [], 0
             for doc_id, text, ranges in zip(frame.doc_id, frame.text, frame.ranges):
-                data = text.encode()
+                data = unpack.decompress(text)
                 spans = [] if ranges is None else merged([(r["begin"], r["stop"]) for r in ranges])
                 edges = [0, *(x for span in spans for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append((None if pd.isna(doc_id) else int(doc_id), spans, len(data), kept))
-            yield pd.DataFrame(out, columns=["doc_id", "spans", "n_bytes", "kept"]).astype({"doc_id": "Int64"})
+                held += len(kept)
+                if held > PART_BYTES:
+                    yield kept_frame(out)
+                    out, held = [], 0
+            yield kept_frame(out)
 
+    def kept_frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["doc_id", "spans", "n_bytes", "kept"]).astype({"doc_id": "Int64"})
+
+    rows = texts.join(ranges, "doc_id", "left")
     return rows.mapInPandas(cut, "doc_id long, spans array<struct<begin: long, stop: long>>, n_bytes long, kept binary")
 
 
@@ -422,20 +442,28 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     passages and ``n_chars``, if there is such a column, is its new length.
     Characters that a cut splits go entirely."""
 
+    @F.pandas_udf("string")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-        out = []
+        out, unpack = [], zstandard.ZstdDecompressor()
         for text, found in zip(texts, ranges):
-            data = text.encode()
+            data = unpack.decompress(text)
             edges = [0, *(x for span in merged([(r["begin"], r["stop"]) for r in found]) for x in span), len(data)]
             out.append("".join(data[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2])))
         return pd.Series(out, dtype=object)
 
-    ranges = repeated_ranges(docs).groupBy(F.col("doc_id").alias("repeats_of")).agg(
-        F.collect_list(F.struct("begin", "stop")).alias("repeats")
+    ranges = repeated_ranges(docs).groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_list(F.struct("begin", "stop")).alias("ranges")
+    )
+    # all columns but the text travel in one, so that no name of theirs can clash
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"])
+    rows = docs.select(
+        docs["doc_id"].cast("long").alias("id"), squeezed(F.col("text")).alias("packed"),
+        F.col("text").isNull().alias("missing"), others.alias("others"),
+    )
+    joined = rows.join(ranges, "id", "left")
+    some = F.coalesce("ranges", F.array().cast(ranges.schema["ranges"].dataType))
+    text = F.when(~F.col("missing"), cut("packed", some))
+    out = joined.withColumn("text", text).select(
+        *[F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns]
     )
-    joined = docs.join(ranges, docs["doc_id"] == ranges["repeats_of"], "left")
-    # null texts stay null
-    some = F.when(F.col("repeats").isNull(), F.array().cast(ranges.schema["repeats"].dataType)).otherwise(F.col("repeats"))
-    cut_text = F.pandas_udf(cut, "string")(F.coalesce("text", F.lit("")), some)
-    out = joined.withColumn("text", F.when(F.col("text").isNotNull(), cut_text)).select(docs.columns)
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
