@@ -330,6 +330,49 @@ def test_benchmark_passages(spark, docs, no_docs):
     assert find_benchmark_passages(leaky, bench.limit(0)).count() == 0
 
 
+def test_repetition_is_no_passage(spark):
+    """Made-up rules, indents and tables: long ones take bounded room, and none counts as a quote."""
+    code = "".join(f"{' ' * 40}if value_{i} == {i * 7}:\n{' ' * 200}return {i}\n" for i in range(9))
+    table = "| --- | :-: " * 30
+    rows = [(1, " " * 200), (2, "-" * 90), (3, "-=" * 90), (4, table), (5, code), (6, "total\n" + "-=" * 80 + "\n" + table)]
+    bench = spark.createDataFrame(rows * 20, "item_id long, text string")
+    texts = [" " * 1_000_000, "milk\n" + "-" * 100 + "\neggs", "=-" * 300_000, table * 2000, "x\t" * 400_000,
+             "so:\n" + code.replace(" " * 40, "\t"), "x" * 500_000 + code]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.first_byte for r in find_benchmark_passages(docs, bench).collect()}
+    assert found.keys() == {(5, 5), (6, 5)}
+    assert found[5, 5] < 300 and 0 <= found[6, 5] - 499_900 < 400
+
+
+def test_edited_quotes_follow_edit_distance(spark):
+    """Quotes of 80 bytes with random edits are found exactly if some 80 bytes
+    of the item lie in the text within five edits."""
+
+    def edits(passage, text):
+        row = [0] * (len(text) + 1)
+        for i, x in enumerate(passage, 1):
+            row, above = [i], row
+            for j, y in enumerate(text, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+        return min(row)
+
+    rng = random.Random(9)
+    item = " ".join("".join(rng.choices("abcdefghijklm", k=rng.randint(2, 8))) for _ in range(60))
+    docs, near = [], set()
+    for i in range(80):
+        at = rng.randrange(20, len(item) - 100)
+        quote = list(item[at : at + 80])
+        for _ in range(rng.choice([0, 3, 5, 6, 7, 12])):
+            k = rng.randrange(len(quote))
+            quote[k : k + 1] = rng.choice(["", "z", quote[k] + "z"])
+        docs.append((i, "".join(rng.choices("uvwxy", k=20)) + "".join(quote) + "".join(rng.choices("uvwxy", k=20))))
+        if any(edits(item[a : a + 80], docs[i][1]) <= 5 for a in (at, *range(at - 5, at + 6))):
+            near.add(i)
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = find_benchmark_passages(frame, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert 30 < len(near) < 75 and {r.doc_id for r in found.collect()} == near
+
+
 def test_short_quotes_of_benchmark_items(spark):
     """Quotes of any passage length, from every place of an item, between made-up words."""
     rng = random.Random(10)

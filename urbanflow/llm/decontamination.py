@@ -5,6 +5,10 @@ of a passage with at most so many edits still shares a number of its
 q-character strings, and these lie on neighbouring diagonals (place in the
 document less place in the benchmark text). Passages with enough of them in a
 band of diagonals are verified by a banded alignment.
+
+Indents, rules and table borders tell nothing. White space counts as one space,
+however long, other repetition is cut short on both sides, and what still repeats
+itself for the most part is no passage.
 """
 
 from __future__ import annotations
@@ -27,6 +31,10 @@ STEP = 40
 CHARS_PER_EDIT = 16
 #: Bytes of benchmark text that are searched for at once; more are searched for block by block.
 BLOCK_BYTES = 2_000_000
+#: A string of up to ``LONGEST_PERIOD`` bytes that repeats is cut to about ``RUN`` bytes.
+LONGEST_PERIOD, RUN = 4, 8
+#: Pairs of a q-gram in a text and one in the benchmark that are counted at once.
+MOST_PAIRS = 4_000_000
 SEEN_BITS = 24
 PLACE_BITS = 31
 #: Passages that are aligned at once.
@@ -38,8 +46,21 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 FOLD = bytes(0x20 if b in b"\t\n\r\v\f" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def folded(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode().translate(FOLD), np.uint8)
+def folded(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The form in which texts are compared, and where each of its bytes stands in the text."""
+    data = np.frombuffer(text.encode().translate(FOLD), np.uint8)
+    kept = np.ones(len(data), bool)
+    kept[1:] = (data[1:] != 0x20) | (data[:-1] != 0x20)
+    places = np.flatnonzero(kept)
+    data = data[places]
+    for period in range(1, LONGEST_PERIOD + 1):
+        repeats = np.concatenate([[0], np.cumsum(data[period:] == data[:-period])])
+        if repeats[-1] < RUN:
+            continue
+        kept = np.ones(len(data), bool)
+        kept[period + RUN - 1 :] = repeats[RUN:] - repeats[:-RUN] < RUN
+        data, places = data[kept], places[kept]
+    return data, places
 
 
 def qgrams(data: np.ndarray) -> np.ndarray:
@@ -65,34 +86,61 @@ class Passages:
     size: np.ndarray  # of each item's passages
     last: np.ndarray  # place in data where each item's last passage starts
     edits: np.ndarray
+    telling: np.ndarray  # whether the passage at each place does not merely repeat itself
     grams: np.ndarray  # ascending
     place: np.ndarray  # of each q-gram in data
     seen: np.ndarray  # whether any q-gram has these first bits
 
     @classmethod
     def of(cls, items: list, texts: list[str]) -> Passages:
-        every = [(i, t) for i, t in zip(items, map(folded, texts)) if len(t) > Q]
+        every = [(i, t) for i, (t, _) in zip(items, map(folded, texts)) if len(t) > Q]
         length = np.array([len(t) for _, t in every], np.int64)
         begin, size = np.cumsum(length) - length, np.minimum(length, PASSAGE)
         data = np.concatenate([t for _, t in every] or [np.empty(0, np.uint8)])
         grams = qgrams(data)
         place = np.flatnonzero(np.repeat(begin + length, length)[: len(grams)] - np.arange(len(grams)) >= Q)
         place = place[np.argsort(grams[place], kind="stable")]
+        # q-grams that stand once more a few bytes before, and how many of them each passage has
+        near = (np.diff(grams[place]) == 0) & (np.diff(place) <= PASSAGE // 2)
+        again = np.zeros(len(data) + 1, np.int64)
+        again[place[1:][near] + 1] = 1
+        again, reach = np.cumsum(again), np.repeat(size - Q + 1, length)
+        start = np.arange(len(data))
+        telling = 2 * (again[np.minimum(start + reach, len(data))] - again[start]) <= reach
+        telling &= start <= np.repeat(begin + length - size, length)
+        # only q-grams of such passages are looked for
+        open_ = np.zeros(len(data) + 1, np.int64)
+        np.add.at(open_, start[telling], 1)
+        np.add.at(open_, (start + reach)[telling], -1)
+        place = place[np.cumsum(open_)[place] > 0]
         seen = np.zeros(1 << SEEN_BITS, bool)
         seen[grams[place] >> np.uint64(64 - SEEN_BITS)] = True
-        return cls([i for i, _ in every], data, begin, size, begin + length - size, size // CHARS_PER_EDIT, grams[place], place, seen)
+        return cls([i for i, _ in every], data, begin, size, begin + length - size, size // CHARS_PER_EDIT, telling, grams[place], place, seen)
 
     def find(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Passages that ``data`` holds: the item, the step of the passage's
         start in it, and about where the passage starts in ``data``. At least one
         passage is returned for each step and band of diagonals that has any."""
-        none = (np.empty(0, np.int64),) * 3
         grams = qgrams(data)
         at = np.flatnonzero(self.seen[grams >> np.uint64(64 - SEEN_BITS)])
         low = np.searchsorted(self.grams, grams[at], "left")
         uses = np.searchsorted(self.grams, grams[at], "right") - low
-        if not uses.sum():
-            return none
+        at, low, uses = (x[uses > 0] for x in (at, low, uses))
+        pairs, first, parts = np.cumsum(uses), 0, [(np.empty(0, np.int64),) * 3]
+        while first < len(at):
+            stop = max(first + 1, int(np.searchsorted(pairs, pairs[first] + MOST_PAIRS)))
+            # a passage that begins in this part is in it to its end
+            end = int(np.searchsorted(at, at[stop - 1] + 2 * PASSAGE))
+            parts.append(self.find_among(data, at[first:end], low[first:end], uses[first:end]))
+            first = stop
+        return tuple(np.concatenate(x) for x in zip(*parts))
+
+    def find_among(
+        self, data: np.ndarray, at: np.ndarray, low: np.ndarray, uses: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``find`` for q-grams at some places of ``data``, each with its first
+        place among the benchmark's and how often it is there."""
+        none = (np.empty(0, np.int64),) * 3
         hit = np.repeat(low - np.cumsum(uses) + uses, uses) + np.arange(uses.sum())
         place = self.place[hit]
         item = np.searchsorted(self.begin, place, "right") - 1
@@ -102,6 +150,8 @@ class Passages:
         band = diagonal // (self.edits[item] + 1)
         key = np.sort(np.concatenate([band, band - 1]) << PLACE_BITS | np.concatenate([place, place]))
         passage, shared = self.likely(key)
+        telling = self.telling[passage & (1 << PLACE_BITS) - 1]
+        passage, shared = passage[telling], shared[telling]
         if not len(passage):
             return none
         band, place = passage >> PLACE_BITS, passage & (1 << PLACE_BITS) - 1
@@ -174,7 +224,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A passage is any ``PASSAGE`` bytes of an item or all of a shorter one; a copy may
     differ by an edit for every ``CHARS_PER_EDIT`` bytes. Case of A-Z and the kind
-    of white space don't count. Items of ``Q`` bytes or fewer are too short
+    and amount of white space don't count, and repetition is cut short (``folded``)
+    before bytes are counted. Items of ``Q`` bytes or fewer are too short
     to tell anything and never found. Null and empty texts hold nothing. Rows
     that share a ``doc_id`` are searched each. The benchmark is sent to the
     executors in blocks of bounded size; documents are not shuffled.
@@ -193,11 +244,15 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def found(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             passages = shared.value
             for frame in slices(frames):
-                texts = [folded(t) for t in frame.text]
+                texts, places = zip(*map(folded, frame.text))
                 ends = np.cumsum([len(t) + 1 for t in texts])
                 item, step, start = passages.find(np.concatenate([x for t in texts for x in (t, BETWEEN)]))
                 row = np.searchsorted(ends, start + passages.size[item] // 2, "right")
                 start = np.maximum(start - (ends[row] - [len(texts[r]) + 1 for r in row]), 0)
+                # seen from its middle, as a long run cut short may lie just before it
+                half = passages.size[item] // 2
+                middle = np.array([places[r][min(i, len(places[r]) - 1)] for r, i in zip(row, start + half)], np.int64)
+                start = np.maximum(middle - half, 0)
                 found = pd.DataFrame({"row": row, "item": item, "step": step, "start": start})
                 found = found.groupby(["row", "item"], as_index=False).agg({"step": "nunique", "start": "min"})
                 yield pd.DataFrame(
