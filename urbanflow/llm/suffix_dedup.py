@@ -53,10 +53,19 @@ class Hashes:
     """64-bit hashes of any strings in ``data``, from sums over all of it."""
 
     def __init__(self, data: np.ndarray) -> None:
-        powers = np.cumprod(np.full(len(data), FACTOR))
+        def powers(factor: np.uint64, n: int) -> np.ndarray:
+            out = np.full(n, factor)
+            return np.cumprod(out, out=out)
+
+        letters = mixed(np.arange(256, dtype=np.uint64) + np.uint64(77))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(mixed(data.astype(np.uint64) + np.uint64(77)) * powers, out=self.sums[1:])
-        self.inverse = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(len(data), UNFACTOR))])
+        terms = powers(FACTOR, len(data))
+        for at in range(0, len(data), 1 << 20):
+            terms[at : at + (1 << 20)] *= letters[data[at : at + (1 << 20)]]
+        np.cumsum(terms, out=self.sums[1:])
+        del terms
+        self.inverse = powers(UNFACTOR, len(data) + 1)
+        self.inverse *= FACTOR  # so that it begins with 1
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The hash of each ``data[start:end]``."""
@@ -354,6 +363,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             for low, high in ((anchor - CONTEXT, anchor + ANCHOR), (anchor, anchor + ANCHOR + CONTEXT)):
                 inside = np.flatnonzero((low >= start[leader]) & (high <= end[leader]))
                 shared[inside] |= in_several(hashes.of(low[inside], high[inside]), docs[leader][inside])
+            del hashes  # they take more room than all the rest
             leader = leader[shared]
             passages = np.repeat(leader, counts[leader])
             offset = np.arange(len(passages)) - np.repeat(np.cumsum(counts[leader]) - counts[leader], counts[leader])
