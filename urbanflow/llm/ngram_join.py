@@ -22,12 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanflow.llm.components import connected_components
+from urbanflow.llm.ordering import range_count
 from urbanflow.llm.slices import slices
 from urbanflow.llm.suffix_dedup import mixed, packed, unpacked
 
 WORDS = 5
 PERCENT = 80
 BUCKET_BYTES = 12_000_000
+#: Bytes of a document's shingle on its way to others, and the share of a bucket from which one is frequent.
+ENTRY_BYTES, FREQUENT_SHARE = 16, 8
+#: Bytes of text in which frequent shingles are looked for.
+SAMPLE_BYTES = 32_000_000
 #: Documents of a cluster that are joined in one task; larger clusters are joined block by block.
 BLOCK_DOCS = 4_000
 MOST_SHARED = 6
@@ -127,12 +132,40 @@ def local_links(sizes: list[int], sets: list[np.ndarray], side: list[int]) -> li
     return links
 
 
+def frequent_shingles(docs: DataFrame, total: int) -> np.ndarray:
+    """Shingles of so many documents that one bucket would fill with them, judged
+    by a sample. They count as used by ``MOST_USES`` documents at once, so that
+    nobody has to gather them; which ones are found changes no result."""
+    share = min(1.0, SAMPLE_BYTES / max(total, 1))
+
+    def count(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in slices(frames):
+            shingle, uses = np.unique(np.concatenate(shingle_sets(frame.text.tolist())), return_counts=True)
+            some = uses > 1
+            yield pd.DataFrame({"shingle": shingle[some].astype(np.int64), "uses": uses[some]})
+
+    counts = (docs.sample(share, seed=1) if share < 1 else docs).mapInPandas(count, "shingle long, uses long")
+    least = max(MOST_USES * share, BUCKET_BYTES / FREQUENT_SHARE / ENTRY_BYTES * share)
+    found = counts.groupBy("shingle").agg(F.sum("uses").alias("uses")).where(F.col("uses") > least).collect()
+    return np.array([r.shingle for r in found], np.int64).astype(np.uint64)
+
+
 def shared_shingles(docs: DataFrame) -> DataFrame:
-    """Per document, in one or more rows: ``doc_id``, ``n`` (size of its set)
-    and ``twin`` (the smallest id with an equal set in the same slice), or
-    ``shingles`` that other documents have too, with ``uses`` of each."""
+    """Packed columns for each ``range`` of documents: ``sizes`` (document, size
+    of its set, and the smallest id with an equal set in the same slice), or
+    ``shingles`` (document, a shingle that others have too, its uses)."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, int(total * 1.3 / BUCKET_BYTES))
+    ranges = 4 * range_count(docs)
+    frequent = frequent_shingles(docs, total)
+
+    def by_range(doc: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The rows of each range of documents."""
+        own = (mixed(doc.astype(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+        order = np.argsort(own, kind="stable")
+        starts = np.flatnonzero(np.diff(own[order], prepend=-1))
+        for a, b in zip(starts, [*starts[1:], len(order)]):
+            yield int(own[order[a]]), order[a:b]
 
     def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for turn, frame in enumerate(slices(frames)):
@@ -144,35 +177,37 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
             sizes = np.array([len(s) for s in sets], np.int64)
             own = np.flatnonzero(twins == ids)
             doc, shingle = np.repeat(ids[own], sizes[own]), np.concatenate([sets[i] for i in own])
+            known = np.isin(shingle, frequent)
+            rows = [(turn % buckets, packed(ids, sizes, twins), packed(doc[known], shingle[known]), None)]
+            doc, shingle = doc[~known], shingle[~known]
             bucket = (shingle % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-            rows = [(turn % buckets, packed(ids, sizes, twins), None)]
             for a, b in zip(starts, [*starts[1:], len(order)]):
                 some = order[a:b]
-                rows.append((int(bucket[some[0]]), None, packed(doc[some], shingle[some])))
-            yield pd.DataFrame(rows, columns=["bucket", "sizes", "shingles"])
+                rows.append((int(bucket[some[0]]), None, None, packed(doc[some], shingle[some])))
+            yield pd.DataFrame(rows, columns=["bucket", "sizes", "frequent", "shingles"])
 
     def share(frame: pd.DataFrame) -> pd.DataFrame:
-        columns = ["doc_id", "n", "twin", "shingles", "uses"]
-        sizes = [pd.DataFrame(dict(zip(columns, unpacked(x, "<i8", "<i8", "<i8")))) for x in frame.sizes.dropna()]
+        rows = []
+        for sizes in frame.sizes.dropna():
+            columns = unpacked(sizes, "<i8", "<i8", "<i8")
+            rows += [(own, packed(*(c[some] for c in columns)), None) for own, some in by_range(columns[0])]
+        entries = [(*unpacked(x, "<i8", "<u8"), None) for x in frame.frequent.dropna()]
         blobs = [unpacked(x, "<i8", "<u8") for x in frame.shingles.dropna()]
         if blobs:
             doc, shingle = map(np.concatenate, zip(*blobs))
             _, place, uses = np.unique(shingle, return_inverse=True, return_counts=True)
             uses = uses[place]
-            again = np.flatnonzero(uses > 1)
-            again = again[np.argsort(doc[again], kind="stable")]
-            starts = np.flatnonzero(np.diff(doc[again], prepend=np.iinfo(np.int64).min)) if len(again) else []
-            rows = [
-                (doc[again[a]], shingle[again[a:b]].tobytes(), np.minimum(uses[again[a:b]], MOST_USES).astype("u1").tobytes())
-                for a, b in zip(starts, [*starts[1:], len(again)])
-            ]
-            sizes.append(pd.DataFrame(rows, columns=["doc_id", "shingles", "uses"]))
-        return pd.concat(sizes).reindex(columns=columns).astype({"doc_id": "int64", "n": "Int64", "twin": "Int64"})
+            entries.append((doc[uses > 1], shingle[uses > 1], uses[uses > 1]))
+        uses = [np.full(len(doc), MOST_USES) if n is None else np.minimum(n, MOST_USES) for doc, _, n in entries]
+        doc, shingle = (np.concatenate(x) for x in list(zip(*entries))[:2]) if entries else (np.empty(0, np.int64),) * 2
+        uses = np.concatenate([np.empty(0, np.int64), *uses]).astype("u1")
+        rows += [(own, None, packed(doc[some], shingle[some], uses[some])) for own, some in by_range(doc)]
+        return pd.DataFrame(rows, columns=["range", "sizes", "shingles"])
 
-    dealt = docs.mapInPandas(cut, "bucket long, sizes binary, shingles binary")
-    return dealt.groupBy("bucket").applyInPandas(share, "doc_id long, n long, twin long, shingles binary, uses binary")
+    dealt = docs.mapInPandas(cut, "bucket long, sizes binary, frequent binary, shingles binary")
+    return dealt.groupBy("bucket").applyInPandas(share, "range int, sizes binary, shingles binary")
 
 
 def linked_documents(docs: DataFrame) -> DataFrame:
@@ -185,24 +220,28 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     id, the largest set counts. Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    found = shared_shingles(rows).groupBy("doc_id").agg(
-        F.max("n").alias("n"), F.min("twin").alias("twin"),
-        F.collect_list("shingles").alias("shingles"), F.collect_list("uses").alias("uses"),
-    )
 
-    def order(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def order(frame: pd.DataFrame) -> pd.DataFrame:
         """Keeps the shingles of documents that may have links, rare ones first."""
-        for frame in frames:
-            out = []
-            for r in frame.itertuples():
-                shingles = np.frombuffer(b"".join(r.shingles), "<u8")
-                shingles = shingles[np.lexsort((shingles, np.frombuffer(b"".join(r.uses), "u1")))]
-                likely = r.twin == r.doc_id and 0 < needed(r.n) <= len(shingles)
-                same = mixed(np.sort(shingles)).sum(dtype=np.uint64).astype(np.int64) if likely and len(shingles) == r.n else None
-                out.append((r.doc_id, r.n, r.twin, shingles.tobytes() if likely else None, same))
-            yield pd.DataFrame(out, columns=["doc_id", "n", "twin", "shingles", "same"]).astype({"same": "Int64"})
-
-    sets = found.mapInPandas(order, "doc_id long, n long, twin long, shingles binary, same long").checkpoint()
+        sizes = [unpacked(x, "<i8", "<i8", "<i8") for x in frame.sizes.dropna()]
+        sizes = pd.DataFrame(dict(zip(("doc_id", "n", "twin"), map(np.concatenate, zip(*sizes)))))
+        sizes = sizes.groupby("doc_id", as_index=False).agg({"n": "max", "twin": "min"})
+        shared = [unpacked(x, "<i8", "<u8", "u1") for x in frame.shingles.dropna()] or [[np.empty(0, k) for k in ("<i8", "<u8", "u1")]]
+        doc, shingle, uses = map(np.concatenate, zip(*shared))
+        by_use = np.lexsort((shingle, uses, doc))
+        doc, shingle = doc[by_use], shingle[by_use]
+        out = []
+        for doc_id, n, twin, a, b in zip(
+            sizes.doc_id, sizes.n, sizes.twin, np.searchsorted(doc, sizes.doc_id), np.searchsorted(doc, sizes.doc_id, "right")
+        ):
+            likely = twin == doc_id and 0 < needed(n) <= b - a
+            same = mixed(np.sort(shingle[a:b])).sum(dtype=np.uint64).astype(np.int64) if likely and b - a == n else None
+            out.append((doc_id, n, twin, shingle[a:b].tobytes() if likely else None, same))
+        return pd.DataFrame(out, columns=["doc_id", "n", "twin", "shingles", "same"]).astype({"same": "Int64"})
+
+    sets = shared_shingles(rows).groupBy("range").applyInPandas(
+        order, "doc_id long, n long, twin long, shingles binary, same long"
+    ).checkpoint()
     # of equal sets one goes on
     equal = sets.where("same is not null").groupBy("same", "n").agg(F.min("doc_id").alias("leader"))
     copies = sets.where("same is not null").join(equal, ["same", "n"]).where("doc_id <> leader").select("doc_id", "leader")
