@@ -22,7 +22,6 @@ from urbanflow.operators import metro as m
 from urbanflow.operators import taxi as t
 from urbanflow.plans import bus, metro, taxi
 from urbanflow.session import output_path
-from urbanflow.sources import feeds
 from urbanflow.sources import reports as r
 
 LOAD_SHARDS = 18
@@ -55,22 +54,15 @@ def run_metro_batch(spark: SparkSession, input_dir: str, out_dir: str, run_date:
 def run_bus_batch(spark: SparkSession, input_dir: str, out_dir: str, run_date: str) -> DataFrame:
     base = f"{out_dir.rstrip('/')}/{run_date}"
     written = []
-    _write(spark, _bus_quarantine(spark, input_dir), base, "bus_events_quarantine", written)
+    judged = bus.judged_events(spark, input_dir)
+    judged.where("reason is null").drop("reason").write.mode("overwrite").parquet(f"{base}/bus_events_valid")
+    _write(spark, judged.where("reason is not null"), base, "bus_events_quarantine", written)
     from urbanflow.operators.bus import order_runs
 
     _write(spark, order_runs(bus.compute_runs(spark, input_dir)), base, "bus_runs", written)
     return _summary(spark, written)
 
 
-def _bus_quarantine(spark, input_dir):
-    raw = bus.raw_events(spark, input_dir)
-    rs = F.broadcast(bus.route_stops(spark, input_dir).select("route_id", F.col("direction").alias("_dir"), "stop", "seq"))
-    code = F.when(F.col("direction") == feeds.BUS_UP, 1).when(F.col("direction") == feeds.BUS_DOWN, 2)
-    judged = raw.withColumn("_dir", code).join(rs, ["route_id", "_dir", "stop"], "left")
-    reason = F.coalesce(feeds.bus_event_reason(raw), F.when(F.col("seq").isNull(), F.lit("unknown_stop")))
-    return judged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
-
-
 def run_taxi_batch(spark: SparkSession, input_dir: str, out_dir: str, run_date: str) -> DataFrame:
     """Tracks and segments are separate passes over the raw pings; the grid
     reads the written segments."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanflow.operators import bus as b
+from urbanflow.operators.sizing import broadcast_if_small
 from urbanflow.plans.common import write_table
 from urbanflow.session import output_path
 from urbanflow.sources import feeds, network
@@ -59,19 +60,22 @@ def bus_runs_first_arrival(spark, data_dir):
     return compute_runs(spark, data_dir, first_arrival_only=True)
 
 
-def bus_events_quarantine(spark, data_dir):
-    """Valid events (with stop numbers) to one table, rejected rows with the
-    first reason to the quarantine table."""
+def judged_events(spark, data_dir) -> DataFrame:
+    """Raw events with the first ``reason`` that keeps them out of the runs, or null."""
     raw = raw_events(spark, data_dir)
-    rs = F.broadcast(
-        route_stops(spark, data_dir).select(
-            "route_id", F.col("direction").alias("_dir"), "stop", "seq"
-        )
-    )
+    stops = route_stops(spark, data_dir).select("route_id", F.col("direction").alias("_dir"), "stop", "seq")
     dir_code = F.when(F.col("direction") == feeds.BUS_UP, 1).when(F.col("direction") == feeds.BUS_DOWN, 2)
-    judged = raw.withColumn("_dir", dir_code).join(rs, ["route_id", "_dir", "stop"], "left")
+    numbered = raw.withColumn("_dir", dir_code).join(
+        broadcast_if_small(stops, b.ROUTE_STOPS_BROADCAST_ROWS), ["route_id", "_dir", "stop"], "left"
+    )
     reason = F.coalesce(feeds.bus_event_reason(raw), F.when(F.col("seq").isNull(), F.lit("unknown_stop")))
-    judged = judged.withColumn("reason", reason).select(*raw.columns, "reason")
+    return numbered.withColumn("reason", reason).select(*raw.columns, "reason")
+
+
+def bus_events_quarantine(spark, data_dir):
+    """Valid events to one table, rejected rows with the first reason to the
+    quarantine table."""
+    judged = judged_events(spark, data_dir)
     write_table(spark, judged.where(F.col("reason").isNull()).drop("reason"), "bus_events_valid")
     return write_table(spark, judged.where(F.col("reason").isNotNull()), "bus_events_quarantine")
 

@@ -51,7 +51,8 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = checkpoint_dir(spark)
+    # the session's own checkpoint folder has a new name each time, the one above it stays
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or (checkpoint_dir(spark) or "").rpartition("/")[0]
     if not ckpt:
         raise RuntimeError(
             "set spark.checkpoint.dir (a folder shared by the cluster) or "
