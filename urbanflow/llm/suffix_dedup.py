@@ -204,13 +204,14 @@ class BlindTrie:
 def repeated(data: np.ndarray, start: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Which of the passages at ``start`` equal one of a smaller document."""
     out = np.zeros(len(start), bool)
-    words = np.zeros(len(data), np.uint64)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    for i in range(8):
-        words = words << np.uint64(8) | padded[i : i + len(data)]
     rows, group = np.arange(len(start)), np.zeros(len(start), np.int64)
     for depth in range(0, SHALLOW, 8):
-        key = words[start[rows] + depth]
+        key, place = np.zeros(len(rows), np.uint64), start[rows] + depth
+        for _ in range(8):
+            key <<= np.uint64(8)
+            key |= data[place]
+            place += 1
+        del place
         order = np.argsort(key) if not depth else np.lexsort((key, group))
         rows, group, key = rows[order], group[order], key[order]
         new = np.concatenate([[True], (key[1:] != key[:-1]) | (group[1:] != group[:-1])]) if len(rows) else np.empty(0, bool)
