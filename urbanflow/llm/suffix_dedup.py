@@ -45,8 +45,10 @@ UNFACTOR = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ x >> np.uint64(29)
+    x = x ^ x >> np.uint64(31)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(29)
+    return x
 
 
 class Hashes:
@@ -79,20 +81,26 @@ def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     places = len(data) - LENGTH + 1
     if places < 1:
         return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64), np.empty(0, np.int64))
-    letters, n = data.astype(np.uint64), len(data) - ANCHOR + 1
-    least = letters[:n].copy()
+    n = len(data) - ANCHOR + 1
+    least = data[:n].astype(np.uint64)
     for i in range(1, ANCHOR):
         least *= FACTOR
-        least += letters[i : n + i]
+        least += data[i : n + i]
     # the place breaks ties, so that the first of equal anchors counts
-    least = mixed(least) >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(n, dtype=np.uint64)
+    least = mixed(least)
+    least >>= np.uint64(PLACE_BITS)
+    least <<= np.uint64(PLACE_BITS)
+    least |= np.arange(n, dtype=np.uint64)
     span, width = LENGTH - ANCHOR + 1, 1
     while width < span:
         step = min(width, span - width)
-        least = np.minimum(least[:-step], least[step:])
+        np.minimum(least[:-step], least[step:], out=least[:-step])
+        least = least[:-step]
         width += step
-    room = np.repeat(ends, np.diff(ends, prepend=0))[:places] - np.arange(places)
-    inside = room >= LENGTH
+    inside = np.ones(len(data), bool)  # passages that end in the text where they start
+    for end, size in zip(ends, np.diff(ends, prepend=0)):
+        inside[end - min(size, LENGTH - 1) : end] = False
+    inside = inside[:places]
     new = np.concatenate([[True], (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])])
     first = np.flatnonzero(new)
     count = np.diff(first, append=places)
