@@ -35,6 +35,12 @@ def test_forced_policy_finds_hot_keys(spark, data_dir):
     assert hot.count() >= 1
 
 
+def test_an_entity_of_600_000_rows_is_split_by_default(spark):
+    """Unsplit, its rows fill one task's memory several times over."""
+    rows = spark.range(700_000).selectExpr("if(id < 600000, 'busy', cast(id as string)) taxi_id")
+    assert [r["_key_0"] for r in find_hot_keys(rows, ["taxi_id"]).collect()] == ["busy"]
+
+
 def test_trips_same_when_split(spark, data_dir):
     taps = metro.card_taps(spark, data_dir)
     assert_same_rows(m.pair_trips(taps, policy=FEW_ROWS), _rows(m.pair_trips(taps, policy=None)))
