@@ -6,7 +6,12 @@ import random
 
 import numpy as np
 
-from urbanflow.operators.links import estimate_link_minutes, link_criticality, non_negative_least_squares
+from urbanflow.operators.links import (
+    estimate_link_minutes,
+    link_criticality,
+    non_negative_least_squares,
+    travelled_paths,
+)
 
 
 def dijkstra(edges, start):
@@ -92,6 +97,13 @@ def test_known_link_minutes_are_recovered(spark):
     assert estimate_link_minutes(trips.limit(0)).count() == 0
 
 
+def test_paths_are_found_without_sorting_trips(spark):
+    _, trips = journeys(spark, 0)
+    paths = travelled_paths(trips)
+    assert paths.count() == trips.select("origin_label", "destination_label").distinct().count()
+    assert "Sort" not in paths._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_time_below_zero():
     rows = np.array([[1.0, 0], [1, 1], [1, 1]])
     found = non_negative_least_squares(rows.T @ rows, rows.T @ np.array([5.0, 3, 4]), np.ones(2))

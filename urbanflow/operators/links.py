@@ -106,6 +106,13 @@ def non_negative_least_squares(gram: np.ndarray, target: np.ndarray, start: np.n
     return x
 
 
+def travelled_paths(trips: DataFrame) -> DataFrame:
+    """``steps`` once for each pair of ends, which determine them. Repeats are
+    dropped by hash: to take the first of each pair would sort all trips with
+    their long steps."""
+    return trips.select("origin_label", "destination_label", "steps").distinct()
+
+
 def estimate_link_minutes(trips: DataFrame, rounds: int = FIT_ROUNDS, usual_miss: float = USUAL_MISS) -> DataFrame:
     """Run minutes between neighbouring stations, from journeys along known paths.
 
@@ -132,7 +139,7 @@ def estimate_link_minutes(trips: DataFrame, rounds: int = FIT_ROUNDS, usual_miss
         return F.when(F.get("steps", i)["is_head"], "change").otherwise(name)
 
     parts = F.transform(F.sequence(F.lit(1), F.size("steps") - 1), link)
-    paths = trips.groupBy(*ends).agg(F.first("steps").alias("steps")).select(
+    paths = travelled_paths(trips).select(
         *ends, F.concat(F.array(F.lit("trip")), parts).alias("parts")
     )
     # each part once with how often it occurs, as one path may change lines twice
