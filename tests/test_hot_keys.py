@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 from urbanflow.operators import bus as b
 from urbanflow.operators import metro as m
 from urbanflow.operators import taxi as t
-from urbanflow.operators.sequence import HotKeyPolicy, find_hot_keys
+from urbanflow.operators.sequence import HotKeyPolicy, RunningSum, carry, find_hot_keys, split_run
 from urbanflow.plans import bus, metro, taxi
 from urbanflow.plans.reports import number_rows
 
@@ -41,6 +41,20 @@ def test_an_entity_of_600_000_rows_is_split_by_default(spark):
     assert [r["_key_0"] for r in find_hot_keys(rows, ["taxi_id"]).collect()] == ["busy"]
 
 
+def test_a_task_holds_no_more_rows_of_a_larger_table(spark):
+    """Ordinary entities are spread over more tasks and busy ones over more chunks."""
+    policy = HotKeyPolicy(sample_fraction=0.5, target_rows=1000)
+    spec = [RunningSum("n", F.lit(1).cast("long"))]
+    most = []
+    for size in (40_000, 160_000):
+        rows = spark.range(size).selectExpr("if(id % 4 = 0, 'busy', cast(id % (id div 40000 * 97 + 997) as string)) k", "id")
+        walked = split_run(rows, ["k"], ["id"], lambda part, chunked: carry(part, ["k"], ["id"], spec, chunked), policy)
+        tasks = walked.groupBy(F.spark_partition_id(), F.col("k") == "busy").count()
+        assert walked.agg(F.max("n")).first()[0] == size // 4
+        most.append(tasks.agg(F.max("count")).first()[0])
+    assert max(most) < 3000
+
+
 def test_trips_same_when_split(spark, data_dir):
     taps = metro.card_taps(spark, data_dir)
     assert_same_rows(m.pair_trips(taps, policy=FEW_ROWS), _rows(m.pair_trips(taps, policy=None)))
