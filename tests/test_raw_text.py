@@ -3,6 +3,7 @@
 import pytest
 
 from urbanflow.plans.imports import import_raw_feeds
+from urbanflow.sources import raw_text
 from urbanflow.sources.store import load
 
 FILES = {
@@ -90,3 +91,11 @@ def test_other_tables(spark, imported):
     assert rows("headway_rows", "line_no", "slot", "minutes") == [(1, "0500", [7, 8])]
     assert rows("metro_paths", "origin", "destination", "station_ids") == [("1甲", "1乙", ["111", "0112"])]
     assert rows("bus_routes", "route_id", "direction", "stops") == [("010450", 1, ["P", " Q ", "P"])]
+
+
+def test_each_line_is_split_once(spark):
+    """Conditions on a field must not split the line again: feeds are long."""
+    lines = spark.range(1).selectExpr("cast(id as string) line")
+    for parse in (raw_text.parse_card_taps, raw_text.parse_bus_events, raw_text.parse_taxi_pings):
+        sound = parse(lines).where("problem is null")
+        assert sound._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

@@ -60,6 +60,12 @@ def _fields(column: str = "line") -> Column:
     return F.split(column, ",", -1)
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """``lines`` with their ``fields``, split once. As a plain column the split
+    would move into every condition on a field and run for each of them."""
+    return lines.select("line", F.explode(F.array(_fields())).alias("fields"))
+
+
 def _stored(table: str, **columns: Column) -> list[Column]:
     return [columns[f.name].cast(f.dataType).alias(f.name) for f in schemas.TABLES[table].fields]
 
@@ -68,11 +74,11 @@ def parse_card_taps(lines: DataFrame) -> DataFrame:
     """``card_id,date,time,station,mode,fare,tap_id,terminal``. A time must parse
     and a fare must be a number, NaN, infinite or empty, which means null. Lines
     without a whole-number serial get a null one."""
-    f = [F.get(_fields(), i) for i in range(8)]
+    f = [F.get("fields", i) for i in range(8)]
     problem = F.when(parse_date_and_time(f[1], f[2]).isNull(), "bad_time").when(
         ~F.coalesce(f[5].rlike(FARE) | (f[5] == ""), F.lit(False)), "bad_fare"
     )
-    return lines.select(
+    return _with_fields(lines).select(
         *_stored(
             "card_taps", card_id=f[0], tap_date=f[1], tap_time=f[2], station=f[3], mode=f[4],
             fare=F.when(f[5].rlike(FARE), f[5].try_cast("double")), tap_id=f[6].try_cast("long"), terminal=f[7],
@@ -88,14 +94,14 @@ def parse_bus_events(lines: DataFrame) -> DataFrame:
     These lines carry no serial. A hash of the whole line stands in for it, so
     a line that is sent again keeps its number, as does a file imported again.
     """
-    f = [F.get(_fields(), i) for i in range(BUS_FIELDS)]
-    return lines.select(
+    f = [F.get("fields", i) for i in range(BUS_FIELDS)]
+    return _with_fields(lines).select(
         *_stored(
             "bus_stop_events", event_id=F.xxhash64("line"), vehicle_id=f[0], route_id=f[1], stop=f[2], memo=f[3],
             event=f[4], direction=f[5], event_time=f[6],
         ),
         "line",
-        F.when(F.size(_fields()) != BUS_FIELDS, "field_count").alias("problem"),
+        F.when(F.size("fields") != BUS_FIELDS, "field_count").alias("problem"),
     )
 
 
@@ -103,18 +109,18 @@ def parse_taxi_pings(lines: DataFrame) -> DataFrame:
     """``taxi,company,vacant,…,time,lon,lat,speed,heading`` with the time in the
     eighth field; later fields are ignored. Empty numbers are null. Serials are
     made as for bus events."""
-    f = [F.get(_fields(), i) for i in range(LEAST_TAXI_FIELDS)]
+    f = [F.get("fields", i) for i in range(LEAST_TAXI_FIELDS)]
     numbers = [F.when(x.rlike(NUMBER), x.try_cast("float")) for x in f[8:11]] + [f[11].try_cast("int")]
     wrong = F.lit(False)
     for text, number in zip(f[8:], numbers):
         wrong = wrong | ((text != "") & number.isNull())
-    return lines.select(
+    return _with_fields(lines).select(
         *_stored(
             "taxi_pings", ping_id=F.xxhash64("line"), taxi_id=f[0], company=f[1], vacant=f[2], ts=f[7],
             **dict(zip(("lon", "lat", "speed", "heading"), numbers)),
         ),
         "line",
-        F.when(F.size(_fields()) < LEAST_TAXI_FIELDS, "field_count").when(wrong, "bad_number").alias("problem"),
+        F.when(F.size("fields") < LEAST_TAXI_FIELDS, "field_count").when(wrong, "bad_number").alias("problem"),
     )
 
 
