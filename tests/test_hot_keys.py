@@ -55,6 +55,13 @@ def test_a_task_holds_no_more_rows_of_a_larger_table(spark):
     assert max(most) < 3000
 
 
+def test_more_tracks_are_sorted_in_more_partitions(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(taxi, "DEFAULT_POLICY", HotKeyPolicy(target_rows=100))
+    assert taxi.ordered_tracks(spark, sf0001).rdd.getNumPartitions() > 8
+    rows = taxi.ordered_tracks(spark, sf0001).select("taxi_id", "seq").collect()
+    assert len(rows) > 800 and rows == sorted(rows)
+
+
 def test_trips_same_when_split(spark, data_dir):
     taps = metro.card_taps(spark, data_dir)
     assert_same_rows(m.pair_trips(taps, policy=FEW_ROWS), _rows(m.pair_trips(taps, policy=None)))

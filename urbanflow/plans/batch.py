@@ -68,9 +68,7 @@ def run_taxi_batch(spark: SparkSession, input_dir: str, out_dir: str, run_date:
     reads the written segments."""
     base = f"{out_dir.rstrip('/')}/{run_date}"
     written = []
-    tracks = t.trajectories(taxi.raw_pings(spark, input_dir))
-    _write(spark, tracks.repartitionByRange("taxi_id", "seq").sortWithinPartitions("taxi_id", "seq"),
-           base, "taxi_trajectories", written)
+    _write(spark, taxi.ordered_tracks(spark, input_dir), base, "taxi_trajectories", written)
     segments = _write(spark, taxi.compute_segments(spark, input_dir), base, "taxi_segments", written)
     _write(spark, t.cell_stats(segments), base, "taxi_grid", written)
     return _summary(spark, written)
