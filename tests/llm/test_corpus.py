@@ -8,7 +8,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from urbanflow.llm import suffix_dedup
+from urbanflow.llm import suffix_dedup, token_counts
 from urbanflow.llm.decontamination import drop_contaminated, find_benchmark_passages
 from urbanflow.llm.encoding import WordEncoder, load_tokenizer, pack
 from urbanflow.llm.licenses import find_licenses
@@ -80,6 +80,23 @@ def test_token_counts(docs, no_docs):
     assert not found and count_tokens(no_docs, path).count() == 0
 
 
+def test_token_counts_of_repeated_words(spark, monkeypatch):
+    """Rare and frequent words alike, whichever the sample holds; a word's uses
+    meet by one shuffle of the words."""
+    path = tokenizer("word_bpe_49k.json")
+    docs = spark.createDataFrame([(None if i % 50 == 7 else i, f"same same unseen{i % 9} alone{i}") for i in range(300)], "doc_id long, text string")
+    expected = {}
+    for doc, text in docs.collect():
+        n = len(load_tokenizer(path).encode(text, add_special_tokens=False).ids)
+        expected[doc] = expected.get(doc, 0) + n
+    for most_used in ({32: 3}, {32: 250_000}):
+        monkeypatch.setattr(token_counts, "FREQUENT", most_used)
+        counts = count_tokens(docs, path)
+        assert {r.doc_id: r.n_tokens for r in counts.collect()} == expected
+        plan = counts._jdf.queryExecution().sparkPlan().toString() + counts._jdf.queryExecution().executedPlan().toString()
+        assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning(word") == 1
+
+
 def test_token_blocks_round_trip():
     rng = np.random.default_rng(1)
     for n in (0, 1, 127, 128, 129, 4000):
