@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from zlib import crc32
 
 import numpy as np
@@ -218,6 +219,20 @@ def most_in_a_bucket(docs):
     return max(sizes.values())
 
 
+def test_hashes_take_little_room():
+    """Equal strings have equal hashes wherever they stand, others do not."""
+    data = np.tile(np.random.default_rng(3).integers(0, 256, 1_000_003, dtype=np.uint8), 4)
+    start = np.arange(0, len(data) - 90, 1000)
+    start = np.unique(np.concatenate([start, start[start < 1_000_003] + 1_000_003]))
+    tracemalloc.start()
+    found = suffix_dedup.hashes(data, start, start + 50 + start % 1_000_003 % 40)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * len(data)
+    strings = [data[a : a + 50 + a % 1_000_003 % 40].tobytes() for a in start]
+    assert len(set(zip(strings, found.tolist()))) == len(set(strings)) == len(set(found.tolist())) < len(start)
+
+
 def test_frequent_strings_do_not_fill_a_bucket(spark, monkeypatch):
     """Made-up texts in which one phrase stands in every passage."""
     monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 40_000)

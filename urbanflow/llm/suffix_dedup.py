@@ -39,6 +39,8 @@ SAMPLE_BYTES = 32_000_000
 #: Longer texts are cut into overlapping parts.
 PART_BYTES = 4_000_000
 PLACE_BITS = 24
+#: Bytes that are hashed at a time.
+HASH_BLOCK = 1 << 17
 LEVEL = 3  # of compression
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 UNFACTOR = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -51,27 +53,26 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-class Hashes:
-    """64-bit hashes of any strings in ``data``, from sums over all of it."""
-
-    def __init__(self, data: np.ndarray) -> None:
-        def powers(factor: np.uint64, n: int) -> np.ndarray:
-            out = np.full(n, factor)
-            return np.cumprod(out, out=out)
-
-        letters = mixed(np.arange(256, dtype=np.uint64) + np.uint64(77))
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        terms = powers(FACTOR, len(data))
-        for at in range(0, len(data), 1 << 20):
-            terms[at : at + (1 << 20)] *= letters[data[at : at + (1 << 20)]]
-        np.cumsum(terms, out=self.sums[1:])
-        del terms
-        self.inverse = powers(UNFACTOR, len(data) + 1)
-        self.inverse *= FACTOR  # so that it begins with 1
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The hash of each ``data[start:end]``."""
-        return mixed((self.sums[end] - self.sums[start]) * self.inverse[start])
+def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``data[start:end]``, where ``start`` ascends. It comes
+    from running sums, made for a block at a time: for all of ``data`` they
+    would take many times its room."""
+    out = np.empty(len(start), np.uint64)
+    if not len(start):
+        return out
+    letters = mixed(np.arange(256, dtype=np.uint64) + np.uint64(77))
+    size = HASH_BLOCK + int((end - start).max())
+    powers, inverse = np.cumprod(np.full(size, FACTOR)), np.cumprod(np.full(size, UNFACTOR))
+    inverse *= FACTOR  # so that it begins with 1
+    cuts = np.searchsorted(start, np.arange(0, len(data) + HASH_BLOCK + 1, HASH_BLOCK))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        if a < b:
+            low, high = start[a:b] - start[a], end[a:b] - start[a]
+            block = data[start[a] : start[a] + high.max()]
+            sums = np.zeros(len(block) + 1, np.uint64)
+            np.cumsum(powers[: len(block)] * letters[block], out=sums[1:])
+            out[a:b] = mixed((sums[high] - sums[low]) * inverse[low])
+    return out
 
 
 def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -138,14 +139,13 @@ class Segments:
         holds one after the other. Passages of ``heavy`` anchors become segments of their own."""
         ends = np.cumsum([len(p) for _, _, p in parts])
         start, count, anchor, place = segments(data, ends)
-        hashes = Hashes(data)
         apart = np.isin(anchor, heavy)
         if apart.any():
             n = np.where(apart, count, 1)
             start = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
             apart, count, anchor, place = (np.repeat(x, n) for x in (apart, np.where(apart, 1, count), anchor, place))
-            anchor[apart] = hashes.of(start[apart], start[apart] + LENGTH)
-        key = hashes.of(start, start + count + LENGTH - 1)
+            anchor[apart] = hashes(data, start[apart], start[apart] + LENGTH)
+        key = hashes(data, start, start + count + LENGTH - 1)
         new = np.ones(len(start), bool)
         new[1:] = (key[1:] != key[:-1]) | (start[1:] != start[:-1] + count[:-1])
         times = np.diff(np.flatnonzero(new), append=len(start))
@@ -360,8 +360,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             text = (np.cumsum(back == 0) - 1)[np.arange(len(doc)) - back]
             docs, counts = doc[back == 0], count[back == 0]
             end = np.cumsum(counts + LENGTH - 1)
-            start, hashes = end - counts - LENGTH + 1, Hashes(data)
-            leader = first_copies(hashes.of(start, end), docs)
+            start = end - counts - LENGTH + 1
+            leader = first_copies(hashes(data, start, end), docs)
             text = leader[text]
             last = begin + (times - 1) * count  # where the segment stands for the last time
             first = doc == docs[text]
@@ -371,8 +371,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             anchor, shared = (start + anchor)[leader], np.zeros(len(leader), bool)
             for low, high in ((anchor - CONTEXT, anchor + ANCHOR), (anchor, anchor + ANCHOR + CONTEXT)):
                 inside = np.flatnonzero((low >= start[leader]) & (high <= end[leader]))
-                shared[inside] |= in_several(hashes.of(low[inside], high[inside]), docs[leader][inside])
-            del hashes  # they take more room than all the rest
+                shared[inside] |= in_several(hashes(data, low[inside], high[inside]), docs[leader][inside])
             leader = leader[shared]
             passages = np.repeat(leader, counts[leader])
             offset = np.arange(len(passages)) - np.repeat(np.cumsum(counts[leader]) - counts[leader], counts[leader])
