@@ -123,3 +123,14 @@ def test_long_tracks_keep_exact_mean_speeds(spark):
     )
     late = t.taxi_segments(pings).where("ping_id > 100100").agg(F.min("mean_speed"), F.max("mean_speed")).first()
     assert late[0] == late[1] == pytest.approx(0.1, abs=1e-8)
+
+
+def test_cells_are_counted_where_taxis_are_walked(spark, sf0001):
+    """Pings move once by taxi and counters once by cell; segments don't move."""
+    pings = taxi.pings(spark, sf0001)
+    cells = t.cell_stats(t.taxi_segments(pings, policy=None, by_cell=True), by_cell=True)
+    assert cells._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert cells.count() > 100
+    assert_same_rows(cells, _rows(t.cell_stats(t.taxi_segments(pings, policy=None))))
+    split = t.taxi_segments(pings, policy=FORCED, by_cell=True)
+    assert_same_rows(t.cell_stats(split, by_cell=True), _rows(cells))
