@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from urbanflow.operators import bus, metro, taxi
+from urbanflow.operators.sequence import HotKeyPolicy
 from urbanflow.plans import metro as plans
 from urbanflow.plans import tracks
 from urbanflow.plans.incremental import EntityStore, taxi_grid_store
@@ -124,3 +125,26 @@ def test_totals_follow_added_and_withdrawn_trips(spark, tmp_path, sf001, monkeyp
     found = store.totals().select(*expected.columns)
     assert expected.count() > 50 and sorted(found.collect()) == sorted(expected.collect())
     assert len(set(store.listed["totals"].values())) <= 2
+
+
+def test_days_that_changed_are_found_without_moving_rows(spark):
+    """Made-up rows: one day has a row more often, one another value, one the same rows in another order."""
+    def rows(*some):
+        return spark.createDataFrame([(T0 + datetime.timedelta(days=d), v) for d, v in some], "bucket timestamp_ntz, v double")
+
+    day = F.to_date("bucket").cast("string")
+    before, after = rows((0, 1.0), (1, 1.0), (2, 1.0), (2, None)), rows((0, 1.0), (0, 1.0), (1, 2.0), (2, None), (2, 1.0))
+    assert sorted(EntityStore._changed(before, after, day)) == ["2026-03-05", "2026-03-06"]
+    assert len(EntityStore._changed(None, after, day)) == 3 and EntityStore._changed(after, after, day) == []
+
+
+def test_more_stored_segments_are_counted_in_more_tasks(spark):
+    """Made-up segments, one for each taxi and cell."""
+    segments = spark.range(500).selectExpr(
+        "cast(id as string) taxi_id", "cast(id % 50 as int) lon_index", "cast(id % 2 as int) lat_index",
+        "timestamp_ntz'2026-03-05 08:00:00' + make_dt_interval(0, cast(id % 5 as int)) bucket",
+        "1 vacant", "0 pickups", "0 dropoffs", "8 move_dir", "20.0D mean_speed",
+    )
+    cells = taxi.stored_cell_stats(segments, HotKeyPolicy(target_rows=20))
+    assert cells.rdd.getNumPartitions() == 25
+    assert sorted(cells.collect()) == sorted(taxi.cell_stats(segments).collect())

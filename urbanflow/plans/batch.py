@@ -70,7 +70,7 @@ def run_taxi_batch(spark: SparkSession, input_dir: str, out_dir: str, run_date:
     written = []
     _write(spark, taxi.ordered_tracks(spark, input_dir), base, "taxi_trajectories", written)
     segments = _write(spark, taxi.compute_segments(spark, input_dir), base, "taxi_segments", written)
-    _write(spark, t.cell_stats(segments), base, "taxi_grid", written)
+    _write(spark, t.stored_cell_stats(segments), base, "taxi_grid", written)
     return _summary(spark, written)
 
 

@@ -123,15 +123,21 @@ class EntityStore:
 
     @staticmethod
     def _changed(before: DataFrame | None, after: DataFrame, day: Column) -> list[str]:
-        """Days with a row that only one of the tables has, or has more often."""
+        """Days with a row that only one of the tables has, or has more often.
+        A day's rows are compared by their number and sums of 96 bits of hashes
+        of each, so no row is moved or kept."""
         signed = after.withColumn("_n", F.lit(1))
         if before is not None:
             signed = signed.unionByName(before.withColumn("_n", F.lit(-1)))
-        differing = signed.groupBy(*after.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
-        return [r[0] for r in differing.select(day).distinct().collect()]
+        long = F.xxhash64(*after.columns)
+        # halves, as a sum of whole hashes would leave the range of a long
+        hashes = [F.hash(*after.columns), F.shiftright(long, 32), long.bitwiseAND(F.lit(0xFFFFFFFF))]
+        sums = [F.sum(F.col("_n") * h).alias(f"h{i}") for i, h in enumerate(hashes)]
+        differing = signed.groupBy(day.alias("day")).agg(F.sum("_n").alias("n"), *sums)
+        return [r.day for r in differing.where("n <> 0 or h0 <> 0 or h1 <> 0 or h2 <> 0").collect()]
 
 
 def taxi_grid_store(spark: SparkSession, root: str) -> EntityStore:
     """Taxi segments, and cell statistics as totals, from typed pings
     (``read_taxi_pings``)."""
-    return EntityStore(spark, root, taxi.TAXI, taxi.taxi_segments, taxi.cell_stats)
+    return EntityStore(spark, root, taxi.TAXI, taxi.taxi_segments, taxi.stored_cell_stats)
