@@ -13,6 +13,7 @@ from urbanflow.operators import metro as m
 from urbanflow.operators import taxi as t
 from urbanflow.operators.sequence import HotKeyPolicy, RunningSum, carry, find_hot_keys, split_run
 from urbanflow.plans import bus, metro, taxi
+from urbanflow.sources.feeds import read_taxi_pings
 from urbanflow.plans.reports import number_rows
 
 FORCED = HotKeyPolicy(sample_fraction=0.5, target_rows=400)
@@ -134,3 +135,18 @@ def test_cells_are_counted_where_taxis_are_walked(spark, sf0001):
     assert_same_rows(cells, _rows(t.cell_stats(t.taxi_segments(pings, policy=None))))
     split = t.taxi_segments(pings, policy=FORCED, by_cell=True)
     assert_same_rows(t.cell_stats(split, by_cell=True), _rows(cells))
+
+
+def test_feed_is_split_before_it_is_parsed(spark, data_dir):
+    """Hot taxis are looked for in the feed as it is, and the segments stay the same."""
+    raw = taxi.raw_pings(spark, data_dir)
+    seen = []
+
+    def read(rows):
+        seen.append(rows)
+        return read_taxi_pings(rows)
+
+    split = t.taxi_segments(raw, policy=FORCED, read=read)
+    plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in seen]
+    assert ["LeftSemi" in p for p in plans] == [True, False] and "LeftAnti" in plans[1]
+    assert_same_rows(split, _rows(t.taxi_segments(taxi.pings(spark, data_dir), policy=None)))
